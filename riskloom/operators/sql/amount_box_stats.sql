@@ -5,8 +5,8 @@ WITH valid AS (
     CAST(floor("Time" / 86400) AS INTEGER) AS day,
     "Amount" AS amount, CAST("Class" AS INTEGER) AS class
   FROM card_txns
-  WHERE "Time" IS NOT NULL AND NOT isnan("Time") AND "Time" >= 0
-    AND "Amount" IS NOT NULL AND NOT isnan("Amount") AND "Amount" >= 0
+  WHERE "Time" IS NOT NULL AND NOT (CAST("Time" AS VARCHAR) IN ('nan', '-nan')) AND "Time" >= 0
+    AND "Amount" IS NOT NULL AND NOT (CAST("Amount" AS VARCHAR) IN ('nan', '-nan')) AND "Amount" >= 0
     AND "Class" IN (0, 1)
 )
 SELECT q.class, q1, median, q3,

@@ -9,8 +9,9 @@ keyword arguments carry the thresholds, costs and sizes of each report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import evaluation, model_reports, patterns, profiling, views
+from riskloom.operators import approximate, evaluation, features, model_reports, patterns, profiling, views
 from riskloom.sources.scores import DEFAULT_MODEL, scored_rows
 from riskloom.sources.tables import CARD_TXNS, SCORE_EVENTS, WHATIF_REQUESTS, read_table
 from riskloom.sources.transactions import valid_transactions
@@ -233,3 +234,59 @@ def imbalance_comparison(spark, data_dir, fn_cost: float = 500.0, fp_cost: float
 
 def whatif_batch(spark, data_dir):
     return views.whatif_batch(_sweep(spark, data_dir), read_table(spark, data_dir, WHATIF_REQUESTS))
+
+
+def best_model_from_scores(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0):
+    from riskloom.sources.scores import run_order
+    log = evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost)
+    best = evaluation.best_model(log, run_order("label"))
+    return best.select(F.col("label").alias("best_model"), "pr_auc", "optimal_threshold", "fn_cost", "fp_cost")
+
+
+# ------------------------------------------------------ approximate reports
+
+def approx_amount_quantiles(spark, data_dir):
+    return approximate.approx_amount_quantiles(transactions(spark, data_dir))
+
+
+def approx_distinct_cards_by_hour(spark, data_dir):
+    return approximate.approx_distinct_cards_by_hour(transactions(spark, data_dir))
+
+
+def approx_score_sweep(spark, data_dir):
+    return approximate.approx_score_sweep(scores(spark, data_dir))
+
+
+def approx_amount_percentile(spark, data_dir):
+    return approximate.approx_amount_percentile(transactions(spark, data_dir))
+
+
+# ----------------------------------------------------------------- features
+
+def feature_table(spark, data_dir):
+    """The feature table computed from the valid transactions of a data folder."""
+    return features.build_features(transactions(spark, data_dir))
+
+
+def time_window_velocity(spark, data_dir):
+    return features.time_window_velocity(transactions(spark, data_dir))
+
+
+def card_velocity_features(spark, data_dir):
+    return features.card_velocity_features(transactions(spark, data_dir))
+
+
+def feature_class_means(spark, data_dir):
+    return features.feature_class_means(feature_table(spark, data_dir))
+
+
+def feature_table_preview(spark, data_dir):
+    return features.feature_table_preview(feature_table(spark, data_dir))
+
+
+def build_transaction_features(spark, data_dir, output_dir: str | None = None, table: str = "transaction_features"):
+    """Build the feature table, write it as parquet (overwriting) and publish it as a table."""
+    from riskloom.sources.sinks import publish_table
+    from riskloom.session import workspace
+    out = output_dir or workspace(spark, "tables", table)
+    return publish_table(feature_table(spark, data_dir), out, table)
