@@ -114,14 +114,18 @@ def row_order_velocity(txns: DataFrame, frame_rows: int = ROWS_1H, day_rows: int
                F.bround(F.col("cents") / 100.0 / F.col("avg_amount_last_1hr"), 4)).alias("amount_vs_1hr_avg"))
 
 
-def build_features(txns: DataFrame, closed: str = "right") -> DataFrame:
-    """The feature table: processed columns plus the twelve features, one row per txn_id."""
+def build_features(txns: DataFrame, closed: str = "right", with_position: bool = False) -> DataFrame:
+    """The feature table: processed columns plus the twelve features, one row per txn_id.
+
+    With ``with_position`` the 0-based ``pos`` in ``(time_seconds, txn_id)``
+    order is kept, for a chronological split without a second sort.
+    """
     base = amount_features(txns, closed)
     base = base.withColumn("is_night", is_night("hour_of_day")) \
                .withColumn("is_business_hours", is_business_hours("hour_of_day"))
-    vel = row_order_velocity(txns).drop("pos")
+    vel = row_order_velocity(txns)
     out = base.join(vel, "txn_id")
-    return out.select(*PROCESSED_COLUMNS, *FEATURE_COLUMNS)
+    return out.select(*PROCESSED_COLUMNS, *FEATURE_COLUMNS, *(["pos"] if with_position else []))
 
 
 def _trailing_totals(per_key_time: DataFrame, keys: list[str], spans: list[float]) -> DataFrame:

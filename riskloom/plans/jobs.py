@@ -290,3 +290,161 @@ def build_transaction_features(spark, data_dir, output_dir: str | None = None, t
     from riskloom.session import workspace
     out = output_dir or workspace(spark, "tables", table)
     return publish_table(feature_table(spark, data_dir), out, table)
+
+
+# ------------------------------------------------------- training and models
+
+def chronological_split_summary(spark, data_dir, fraction: float = 0.8):
+    from riskloom.operators import training
+    feats = features.build_features(transactions(spark, data_dir), with_position=True)
+    return training.split_summary(training.chronological_split(feats, fraction))
+
+
+def _inputs(spark, data_dir):
+    from riskloom.plans.modeling import prepare_inputs
+    return prepare_inputs(spark, data_dir)
+
+
+def model_feature_vectors(spark, data_dir):
+    from riskloom.operators import training
+    return training.feature_vectors(_inputs(spark, data_dir))
+
+
+def scaler_statistics(spark, data_dir):
+    from riskloom.operators import training
+    return training.scaler_statistics(_inputs(spark, data_dir))
+
+
+def class_weights(spark, data_dir):
+    from riskloom.operators import training
+    return training.class_weights(_inputs(spark, data_dir))
+
+
+def undersample_majority(spark, data_dir, seed: int = 42):
+    from riskloom.operators.sampling import undersample_majority as under
+    train = _inputs(spark, data_dir).filter(F.col("split") == "train")
+    return under(train, seed).select("txn_id", F.col("class").cast("int").alias("class"))
+
+
+def smote_oversample(spark, data_dir, k: int = 5, seed: int = 42):
+    from riskloom.operators import training
+    from riskloom.operators.sampling import smote
+    from riskloom.plans.modeling import _train_stats
+    inputs = _inputs(spark, data_dir)
+    arrays = training.fit_scaled_inputs(inputs.filter(F.col("split") == "train"), _train_stats(inputs))
+    return smote(arrays, k, seed)
+
+
+def approx_smote_neighbours(spark, data_dir, k: int = 5, seed: int = 42):
+    from riskloom.operators import training
+    from riskloom.operators.sampling import smote
+    from riskloom.plans.modeling import _train_stats
+    inputs = _inputs(spark, data_dir)
+    arrays = training.fit_scaled_inputs(inputs.filter(F.col("split") == "train"), _train_stats(inputs))
+    return smote(arrays, k, seed, approximate=True)
+
+
+def _train_one(spark, data_dir, label, imbalance):
+    from riskloom.plans.modeling import fit_run, test_scores
+    inputs = _inputs(spark, data_dir)
+    model, _ = fit_run(inputs, label, imbalance)
+    return test_scores(model, inputs, label).select("txn_id", F.col("class").cast("int").alias("class"),
+                                                    F.col("s").alias("fraud_prob"))
+
+
+def train_logistic_regression(spark, data_dir, class_weight: bool = False):
+    if class_weight:
+        return _train_one(spark, data_dir, "LR_class_weight", "class_weight")
+    return _train_one(spark, data_dir, "LR_no_handling", "none")
+
+
+def train_random_forest(spark, data_dir):
+    return _train_one(spark, data_dir, "RF_class_weight", "class_weight")
+
+
+def train_boosted_trees(spark, data_dir):
+    return _train_one(spark, data_dir, "XGB_class_weight", "class_weight")
+
+
+def run_model_experiments(spark, data_dir):
+    from riskloom.plans.modeling import run_experiments
+    from riskloom.session import fresh_workspace
+    return run_experiments(spark, data_dir, fresh_workspace(spark, "experiments"))
+
+
+def select_and_save_best_model(spark, data_dir):
+    from riskloom.plans.modeling import ensure_bundle, metadata_frame
+    return metadata_frame(spark, ensure_bundle(spark, data_dir))
+
+
+def score_transactions_batch(spark, data_dir, table: str = "model_predictions"):
+    """Score every transaction with the saved best model and publish the predictions table."""
+    from riskloom.plans.modeling import ensure_bundle, model_home, score_all
+    from riskloom.sources.sinks import publish_table
+    preds = score_all(spark, data_dir, ensure_bundle(spark, data_dir))
+    return publish_table(preds, f"{model_home(spark, data_dir)}/predictions", table, ["split"]) \
+        .select("txn_id", "time_seconds", "hour_of_day", "amount", "amount_bucket", "is_night", "class",
+                "split", "fraud_prob", "pred_05", "pred_optimal")
+
+
+# ------------------------------------------------ ingest, deliveries, reload
+
+def validate_raw_transactions(spark, data_dir):
+    from riskloom.sources.transactions import validation_report
+    return validation_report(read_table(spark, data_dir, CARD_TXNS))
+
+
+def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
+    """Validate raw captured rows, quarantine bad ones, write and publish the processed table."""
+    import logging
+    from riskloom.session import workspace
+    from riskloom.sources import sinks
+    from riskloom.sources.transactions import ingest_summary, null_census, quarantine, require_columns, REQUIRED_RAW
+    log = logging.getLogger("riskloom.ingest")
+    raw = read_table(spark, data_dir, CARD_TXNS)
+    require_columns(raw, REQUIRED_RAW, "card_txns")
+    for r in null_census(raw).collect():
+        log.warning("column %s holds %d null or NaN values", r["column"], r["nulls"])
+    out = output_dir or workspace(spark, "tables", table)
+    sinks.write_parquet(quarantine(raw), f"{out}_quarantine")
+    stored = sinks.publish_table(valid_transactions(raw), out, table)
+    s = ingest_summary(stored).first()
+    log.warning("ingested rows=%s frauds=%s fraud_pct=%s legit=%s min_amount=%s max_amount=%s",
+                s["rows"], s["frauds"], s["fraud_pct"], s["legit"], s["min_amount"], s["max_amount"])
+    return stored
+
+
+def reload_transactions_table(spark, data_dir, output_dir: str | None = None, table: str = "transactions"):
+    """Replace the typed warehouse table (ids restarting at 1) and verify it."""
+    from riskloom.operators.warehouse import typed_transactions, verify_transactions
+    from riskloom.session import workspace
+    from riskloom.sources import sinks
+    out = output_dir or workspace(spark, "tables", table)
+    stored = sinks.publish_table(typed_transactions(transactions(spark, data_dir)), out, table)
+    return verify_transactions(stored)
+
+
+def load_csv_deliveries(spark, data_dir, quarantine_dir: str | None = None):
+    from riskloom.session import workspace
+    from riskloom.sources import csv_deliveries as cd, sinks
+    from riskloom.sources.tables import TXN_CSV_LINES
+    parsed = cd.parse_lines(read_table(spark, data_dir, TXN_CSV_LINES))
+    sinks.write_parquet(cd.rejected_lines(parsed), quarantine_dir or workspace(spark, "quarantine", "csv_lines"))
+    return cd.accepted_lines(parsed)
+
+
+def csv_delivery_report(spark, data_dir):
+    from riskloom.sources import csv_deliveries as cd
+    from riskloom.sources.tables import TXN_CSV_LINES
+    return cd.delivery_report(read_table(spark, data_dir, TXN_CSV_LINES))
+
+
+def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_merged"):
+    """Upsert accepted delivered lines into the processed table by txn_id and publish it."""
+    from riskloom.operators.warehouse import upsert_deliveries
+    from riskloom.session import workspace
+    from riskloom.sources import sinks
+    accepted = load_csv_deliveries(spark, data_dir)
+    merged = upsert_deliveries(transactions(spark, data_dir), accepted)
+    out = output_dir or workspace(spark, "tables", table)
+    return sinks.publish_table(merged, out, table)
