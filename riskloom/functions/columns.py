@@ -88,3 +88,13 @@ def pct(num: Column, den: Column, digits: int | None = None) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds, as a bigint (0 on no rows)."""
     return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+
+
+def round_half_even(c: Column, digits: int) -> Column:
+    """Scale, round half to even on the binary value, scale back: ``rint(x * 10^n) / 10^n``.
+
+    This is how NumPy and pandas round, so 0.575 gives 0.57 (its double is
+    just below 0.575), where decimal rounding of the printed value would give 0.58.
+    """
+    scale = float(10 ** digits)
+    return F.rint(c * scale) / scale

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import amount_tier, is_business_hours, is_night
+from riskloom.functions.columns import amount_tier, is_business_hours, is_night, round_half_even
 from riskloom.operators.ordering import prefix_sums, sequence, value_ranks
 from riskloom.session import join_lookup
 from riskloom.sources.transactions import PROCESSED_COLUMNS
@@ -97,13 +97,13 @@ def row_order_velocity(txns: DataFrame, frame_rows: int = ROWS_1H, day_rows: int
     j = run.join(lagged, "pos", "left")
     n_prev = F.least(F.col("pos"), F.lit(back))
     sum_cents = F.col("p_excl") - F.coalesce(F.col("_p_back"), F.lit(0))
-    avg = F.bround((sum_cents + F.col("cents")) / (n_prev + 1) / 100.0, 2)
+    avg = round_half_even((sum_cents + F.col("cents")) / (n_prev + 1), 0) / 100.0
     out = j.select(
         "txn_id", "pos",
-        F.bround(F.col("_gap"), 2).alias("seconds_since_last_txn"),
+        round_half_even(F.col("_gap"), 2).alias("seconds_since_last_txn"),
         n_prev.cast("bigint").alias("txn_count_last_1hr"),
         F.least(F.col("pos"), F.lit(day_rows - 1)).cast("bigint").alias("txn_count_last_24hr"),
-        F.bround(sum_cents / 100.0, 2).alias("amount_sum_last_1hr"),
+        (sum_cents / 100.0).alias("amount_sum_last_1hr"),
         avg.alias("avg_amount_last_1hr"),
         "cents",
     )
@@ -111,7 +111,7 @@ def row_order_velocity(txns: DataFrame, frame_rows: int = ROWS_1H, day_rows: int
         "txn_id", "pos", "seconds_since_last_txn", "txn_count_last_1hr", "txn_count_last_24hr",
         "amount_sum_last_1hr", "avg_amount_last_1hr",
         F.when(F.col("avg_amount_last_1hr") != 0,
-               F.bround(F.col("cents") / 100.0 / F.col("avg_amount_last_1hr"), 4)).alias("amount_vs_1hr_avg"))
+               round_half_even(F.col("cents") / 100.0 / F.col("avg_amount_last_1hr"), 4)).alias("amount_vs_1hr_avg"))
 
 
 def build_features(txns: DataFrame, closed: str = "right", with_position: bool = False) -> DataFrame:
@@ -169,15 +169,15 @@ def time_window_velocity(txns: DataFrame, spans: tuple[float, float] = (SPAN_1H,
         "t", (F.col("C") - F.col("C_before_0")).alias("_n1"), (F.col("A") - F.col("A_before_0")).alias("_a1"),
         (F.col("C") - F.col("C_before_1")).alias("_n24"))
     j = join_lookup(rows, frames, "t")
-    avg = F.bround(F.col("_a1") / F.col("_n1") / 100.0, 2)
+    avg = round_half_even(F.col("_a1") / F.col("_n1"), 0) / 100.0
     out = j.select("txn_id", (F.col("_n1") - 1).cast("bigint").alias("txn_count_last_1hr"),
                    (F.col("_n24") - 1).cast("bigint").alias("txn_count_last_24hr"),
-                   F.bround((F.col("_a1") - F.col("cents")) / 100.0, 2).alias("amount_sum_last_1hr"),
+                   ((F.col("_a1") - F.col("cents")) / 100.0).alias("amount_sum_last_1hr"),
                    avg.alias("avg_amount_last_1hr"), "cents")
     return out.select("txn_id", "txn_count_last_1hr", "txn_count_last_24hr", "amount_sum_last_1hr",
                       "avg_amount_last_1hr",
                       F.when(F.col("avg_amount_last_1hr") != 0,
-                             F.bround(F.col("cents") / 100.0 / F.col("avg_amount_last_1hr"), 4))
+                             round_half_even(F.col("cents") / 100.0 / F.col("avg_amount_last_1hr"), 4))
                       .alias("amount_vs_1hr_avg"))
 
 
@@ -203,8 +203,8 @@ def card_velocity_features(txns: DataFrame, spans: tuple[float, float] = (SPAN_1
         "txn_id", "card_id", gap.alias("seconds_since_card_last_txn"),
         (F.col("_n1") - 1).cast("bigint").alias("card_txn_count_last_1hr"),
         (F.col("_n24") - 1).cast("bigint").alias("card_txn_count_last_24hr"),
-        F.bround((F.col("_a1") - F.col("cents")) / 100.0, 2).alias("card_amount_sum_last_1hr"),
-        F.bround(F.col("_a1") / F.col("_n1") / 100.0, 2).alias("card_avg_amount_last_1hr"))
+        ((F.col("_a1") - F.col("cents")) / 100.0).alias("card_amount_sum_last_1hr"),
+        (round_half_even(F.col("_a1") / F.col("_n1"), 0) / 100.0).alias("card_avg_amount_last_1hr"))
 
 
 def feature_class_means(features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import count_if, hour_of_day
+from riskloom.functions.columns import count_if, hour_of_day, round_half_even
 from riskloom.operators.histogram import density_histogram
 from riskloom.sources.transactions import V_COLUMNS
 
@@ -34,7 +34,7 @@ def amount_profile_by_class(txns: DataFrame) -> DataFrame:
         F.stddev_samp("amount").alias("std"), F.min("amount").alias("min"),
         q.alias("_q"), F.max("amount").alias("max"))
     def r(c):
-        return F.bround(c, 2)
+        return round_half_even(c, 2)
     return agg.select(
         "class", "count", r(F.col("mean")).alias("mean"),
         F.when(F.col("count") > 1, r(F.col("std"))).alias("std"),

@@ -12,7 +12,8 @@ WITH valid AS (
 ),
 o AS (
   SELECT *, row_number() OVER (ORDER BY time_seconds, txn_id) - 1 AS pos,
-    round_even(avg(amount) OVER (ORDER BY time_seconds, txn_id ROWS BETWEEN 3599 PRECEDING AND CURRENT ROW), 2) AS avg1
+    round_even(sum(CAST(round(amount * 100) AS BIGINT)) OVER (ORDER BY time_seconds, txn_id ROWS BETWEEN 3599 PRECEDING AND CURRENT ROW)
+      / count(*) OVER (ORDER BY time_seconds, txn_id ROWS BETWEEN 3599 PRECEDING AND CURRENT ROW), 0) / 100.0 AS avg1
   FROM valid
 ),
 features AS (
@@ -26,7 +27,7 @@ features AS (
     round_even(time_seconds - lag(time_seconds) OVER (ORDER BY time_seconds, txn_id), 2) AS seconds_since_last_txn,
     CAST(least(pos, 3599) AS BIGINT) AS txn_count_last_1hr,
     CAST(least(pos, 86399) AS BIGINT) AS txn_count_last_24hr,
-    round_even(coalesce(sum(amount) OVER (ORDER BY time_seconds, txn_id ROWS BETWEEN 3599 PRECEDING AND 1 PRECEDING), 0), 2) AS amount_sum_last_1hr,
+    coalesce(sum(CAST(round(amount * 100) AS BIGINT)) OVER (ORDER BY time_seconds, txn_id ROWS BETWEEN 3599 PRECEDING AND 1 PRECEDING), 0) / 100.0 AS amount_sum_last_1hr,
     avg1 AS avg_amount_last_1hr,
     round_even(amount / nullif(avg1, 0), 4) AS amount_vs_1hr_avg
   FROM o

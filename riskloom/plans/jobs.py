@@ -448,3 +448,78 @@ def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None,
     merged = upsert_deliveries(transactions(spark, data_dir), accepted)
     out = output_dir or workspace(spark, "tables", table)
     return sinks.publish_table(merged, out, table)
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, name):
+    from riskloom.session import fresh_workspace
+    base = fresh_workspace(spark, "streams", name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ingest_transactions(spark, data_dir, lateness_seconds: int = 25200):
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "ingest")
+    return sj.stream_ingest(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
+
+
+def stream_card_hourly_activity(spark, data_dir, lateness_seconds: int = 25200):
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "card_hourly")
+    return sj.stream_card_hourly_activity(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
+
+
+def stream_fraud_bursts(spark, data_dir, min_frauds: int = 2, lateness_seconds: int = 25200):
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "bursts")
+    return sj.stream_fraud_bursts(spark, table_path(data_dir, CARD_TXNS), out, ckpt, min_frauds, lateness_seconds)
+
+
+def stream_hourly_fraud_counts(spark, data_dir, lateness_seconds: int = 25200):
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "hourly")
+    return sj.stream_hourly_fraud_counts(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
+
+
+def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7200):
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "latest_scores")
+    return sj.stream_latest_scores(spark, table_path(data_dir, SCORE_EVENTS), out, ckpt, lateness_seconds)
+
+
+def stream_score_transactions(spark, data_dir):
+    """Score feature rows as they arrive with the saved best model."""
+    from riskloom.plans.modeling import FALLBACK_THRESHOLD, ensure_bundle, load_bundle, model_home, prepare_inputs
+    from riskloom.streaming import jobs as sj
+    bundle = ensure_bundle(spark, data_dir)
+    _, meta = load_bundle(spark, bundle)
+    thr = meta.get("optimal_threshold")
+    prepare_inputs(spark, data_dir)
+    from riskloom.session import workspace
+    from riskloom.plans.modeling import _key
+    feed = workspace(spark, "inputs", _key(data_dir), "frac_0.8")
+    out, ckpt = _stream_dirs(spark, "scoring")
+    return sj.stream_score(spark, feed, f"{bundle}/model", FALLBACK_THRESHOLD if thr is None else float(thr),
+                           out, ckpt)
+
+
+# ------------------------------------------------------ refresh and pipeline
+
+def incremental_feature_refresh(spark, data_dir, home: str | None = None):
+    """Velocity features maintained day batch by day batch with persisted carry-over."""
+    from riskloom.plans.refresh import incremental_feature_refresh as refresh
+    from riskloom.session import fresh_workspace
+    return refresh(spark, transactions(spark, data_dir), home or fresh_workspace(spark, "incremental"))
+
+
+def end_to_end_refresh(spark, data_dir, run_dir: str | None = None):
+    """Ingest, CSV merge, features, training, scoring and reports, resumable by stage."""
+    from riskloom.plans.refresh import end_to_end_refresh as run
+    from riskloom.session import fresh_workspace
+    return run(spark, data_dir, run_dir or fresh_workspace(spark, "pipeline"))

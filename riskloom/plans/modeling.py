@@ -54,18 +54,22 @@ def model_home(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, "models", _key(data_dir))
 
 
-def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = training.TRAIN_FRACTION) -> DataFrame:
-    """Feature table + split + filled inputs, written once and read back."""
+def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = training.TRAIN_FRACTION,
+                   features: DataFrame | None = None) -> DataFrame:
+    """Feature table + split + filled inputs, written once and read back.
+
+    ``features`` (a feature table with ``pos``) replaces the one built from
+    the data folder's transactions; its inputs are then not cached.
+    """
+    if features is not None:
+        return _inputs_from(training.chronological_split(features, fraction))
     path = workspace(spark, "inputs", _key(data_dir), f"frac_{fraction}")
     try:
         return spark.read.parquet(path)
     except Exception:
         pass
     feats = build_features(valid_transactions(read_table(spark, data_dir, CARD_TXNS)), with_position=True)
-    split = training.chronological_split(feats, fraction)
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in training.MODEL_FEATURES]
-    out = split.select("txn_id", "split", "class", "time_seconds", "hour_of_day", "amount", "amount_bucket",
-                       F.col("is_night").alias("is_night_flag"), *cols)
+    out = _inputs_from(training.chronological_split(feats, fraction))
     tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
     sinks.write_parquet(out, tmp)
     # Publish by rename so a reader never sees a half-written folder.
@@ -78,6 +82,12 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
     return spark.read.parquet(path)
 
 
+def _inputs_from(split: DataFrame) -> DataFrame:
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in training.MODEL_FEATURES]
+    return split.select("txn_id", "split", "class", "time_seconds", "hour_of_day", "amount", "amount_bucket",
+                        F.col("is_night").alias("is_night_flag"), *cols)
+
+
 def _train_stats(inputs: DataFrame) -> list:
     return [r.asDict() for r in training.scaler_statistics(inputs).collect()]
 
@@ -121,10 +131,10 @@ def test_scores(model: PipelineModel, inputs: DataFrame, label: str) -> DataFram
 
 
 def run_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs=RUNS,
-                    fn_cost: float = 500.0, fp_cost: float = 5.0) -> DataFrame:
+                    fn_cost: float = 500.0, fp_cost: float = 5.0, features: DataFrame | None = None) -> DataFrame:
     """Train every run, write the log, sweeps and the best bundle; return the log."""
     out = out_dir or model_home(spark, data_dir)
-    inputs = prepare_inputs(spark, data_dir)
+    inputs = prepare_inputs(spark, data_dir, features=features)
     stats = _train_stats(inputs)
     models, rows, scored = {}, [], None
     for label, imbalance in runs:
@@ -179,12 +189,12 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
         return path
 
 
-def score_all(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+def score_all(spark: SparkSession, data_dir: str, bundle_path: str, features: DataFrame | None = None) -> DataFrame:
     """Score every valid transaction, train and test, with a saved bundle."""
     model, meta = load_bundle(spark, bundle_path)
     thr = meta.get("optimal_threshold")
     thr = FALLBACK_THRESHOLD if thr is None else float(thr)
-    inputs = prepare_inputs(spark, data_dir)
+    inputs = prepare_inputs(spark, data_dir, features=features)
     scored = training.score(model, inputs)
     return scored.select(
         "txn_id", "time_seconds", "hour_of_day", "amount", "amount_bucket",
