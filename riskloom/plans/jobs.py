@@ -345,10 +345,10 @@ def approx_smote_neighbours(spark, data_dir, k: int = 5, seed: int = 42):
 
 
 def _train_one(spark, data_dir, label, imbalance):
-    from riskloom.plans.modeling import fit_run, test_scores
+    from riskloom.plans.modeling import fit_run, score_test_split
     inputs = _inputs(spark, data_dir)
     model, _ = fit_run(inputs, label, imbalance)
-    return test_scores(model, inputs, label).select("txn_id", F.col("class").cast("int").alias("class"),
+    return score_test_split(model, inputs, label).select("txn_id", F.col("class").cast("int").alias("class"),
                                                     F.col("s").alias("fraud_prob"))
 
 

@@ -124,7 +124,7 @@ def fit_run(inputs: DataFrame, label: str, imbalance: str, stats: list | None =
     return model, max(time.time() - t0, 1e-6)
 
 
-def test_scores(model: PipelineModel, inputs: DataFrame, label: str) -> DataFrame:
+def score_test_split(model: PipelineModel, inputs: DataFrame, label: str) -> DataFrame:
     test = inputs.filter(F.col("split") == "test")
     return training.score(model, test).select(F.lit(label).alias("label"), "txn_id", "class",
                                               F.col("fraud_prob").alias("s"))
@@ -141,7 +141,7 @@ def run_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = No
         model, secs = fit_run(inputs, label, imbalance, stats)
         models[label] = model
         model.write().overwrite().save(f"{out}/runs/{label}")
-        s = test_scores(PipelineModel.load(f"{out}/runs/{label}"), inputs, label)
+        s = score_test_split(PipelineModel.load(f"{out}/runs/{label}"), inputs, label)
         sinks.write_parquet(s, f"{out}/scores/{label}")
         s = spark.read.parquet(f"{out}/scores/{label}")
         rows.append((label, imbalance, float(secs)))

@@ -17,7 +17,8 @@ from riskloom.sources.transactions import (
     REQUIRED_RAW, broken_rule, canonical, is_valid_row, require_columns,
 )
 from riskloom.streaming.feeds import (
-    DEFAULT_LATENESS_SECONDS, changelog_writer, current_table, read_feed, run_to_completion, with_event_time,
+    DEFAULT_LATENESS_SECONDS, changelog_writer, clock_seconds, current_table, read_feed, run_to_completion,
+    with_event_time,
 )
 
 
@@ -72,7 +73,7 @@ def stream_card_hourly_activity(spark: SparkSession, feed: str, out: str, checkp
             count_if(F.col("Class") == 1).alias("fraud_count"), F.max("Amount").alias("max_amount")]
     cur = _windowed(spark, feed, out, checkpoint, lateness_seconds,
                     ["card_id", w.alias("w")], aggs, ["card_id", "w"])
-    return cur.select("card_id", F.unix_seconds(F.col("w.start")).cast("double").alias("window_start"),
+    return cur.select("card_id", clock_seconds(F.col("w.start")).alias("window_start"),
                       "txn_count", "amount_sum", "fraud_count", "max_amount")
 
 
@@ -83,7 +84,7 @@ def stream_hourly_fraud_counts(spark: SparkSession, feed: str, out: str, checkpo
     aggs = [F.count(F.lit(1)).alias("total_txns"), count_if(F.col("Class") == 1).alias("fraud_count"),
             F.sum("Amount").alias("amount_sum")]
     cur = _windowed(spark, feed, out, checkpoint, lateness_seconds, [w.alias("w")], aggs, ["w"])
-    return cur.select((F.unix_seconds(F.col("w.start")) / 3600).cast("int").alias("hour_number"),
+    return cur.select((clock_seconds(F.col("w.start")) / 3600).cast("int").alias("hour_number"),
                       "total_txns", "fraud_count", "amount_sum",
                       (F.col("fraud_count") * 100.0 / F.col("total_txns")).alias("fraud_rate_pct"))
 
@@ -113,7 +114,7 @@ def stream_fraud_bursts(spark: SparkSession, feed: str, out: str, checkpoint: st
     run_to_completion(q)
     cur = current_table(spark, log_path, ["w"])
     return cur.filter(F.col("fraud_count") >= min_frauds).select(
-        (F.unix_seconds(F.col("w.start")) / 600).cast("int").alias("bin_10min"), "total_txns", "fraud_count",
+        (clock_seconds(F.col("w.start")) / 600).cast("int").alias("bin_10min"), "total_txns", "fraud_count",
         F.round(F.col("fraud_count") * 100.0 / F.col("total_txns"), 2).alias("fraud_rate_pct"),
         F.round(F.col("_amount_sum") / F.col("total_txns"), 2).alias("avg_amount")).orderBy("bin_10min")
 
@@ -125,7 +126,7 @@ def stream_latest_scores(spark: SparkSession, feed: str, out: str, checkpoint: s
     Events are de-duplicated on (txn_id, score_time) under a watermark, then
     each pair keeps its latest event and the number of distinct events.
     """
-    ev = read_feed(spark, feed).withColumn("event_time", F.timestamp_seconds(F.col("score_time")))
+    ev = with_event_time(read_feed(spark, feed), "score_time")
     ev = ev.withWatermark("event_time", f"{int(lateness_seconds)} seconds").dropDuplicates(["txn_id", "event_time"])
     entries = ev.select("txn_id", "score_time", F.explode("model_scores").alias("m")) \
         .select("txn_id", "score_time", F.col("m.model_label").alias("model_label"),
