@@ -8,7 +8,10 @@ from riskloom.plans import jobs
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``DataFrame.explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 @pytest.mark.parametrize("name", ["fraud_overview", "fraud_rate_by_hour", "evaluate_all_models",
@@ -22,5 +25,4 @@ def test_no_python_udfs(spark, sf0001, name):
 def test_filters_pushed_and_columns_pruned(spark, sf0001):
     p = plan(jobs.fraud_overview(spark, sf0001))
     assert "GreaterThanOrEqual(Time,0.0)" in p and "In(Class, [0,1])" in p
-    scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
-    assert "V1" not in scan and "ReadSchema: struct<txn_id:bigint,Time:double,Amount:double,Class:int>" in scan
+    assert "ReadSchema: struct<txn_id:bigint,Time:double,Amount:double,Class:int>" in p
