@@ -143,35 +143,96 @@ def top_feature_densities(txns: DataFrame, k: int = 8, bins: int = 80) -> DataFr
         .select("feature", "class", "bin", "bin_start", "bin_end", "count", "density")
 
 
+def _pair_moments(columns: list[str]):
+    """mapInPandas function: per-partition moments of every column pair over rows where both are set.
+
+    Emits one row per pair (i > j) with n, means and central second moments,
+    computed by masked matrix products, so a partition is reduced in a few
+    vectorised passes whatever its size.
+    """
+    k = len(columns)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        parts = [b for b in batches]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        x = pdf[columns].to_numpy(dtype=np.float64)
+        m = ~np.isnan(x)
+        x0 = np.where(m, x, 0.0)
+        mf = m.astype(np.float64)
+        n = mf.T @ mf                      # rows where both a and b are set
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean_a = (x0.T @ mf) / n       # mean of a over rows where b is set
+            mean_b = mean_a.T
+        rows = []
+        for i in range(k):
+            for j in range(i):
+                both = m[:, i] & m[:, j]
+                cnt = int(both.sum())
+                if cnt == 0:
+                    continue
+                a, b = x[both, i], x[both, j]
+                ma, mb = float(mean_a[i, j]), float(mean_b[i, j])
+                da, db = a - ma, b - mb
+                rows.append((i, j, cnt, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
+        yield pd.DataFrame(rows, columns=["i", "j", "n", "ma", "mb", "m2a", "m2b", "cab"])
+
+    return run
+
+
+def _merge_moments():
+    """applyInPandas function combining per-partition pair moments (Chan et al.'s parallel update).
+
+    Returned as a closure so executors need nothing but pandas to run it.
+    """
+    def merge(pdf):
+        import pandas as pd
+
+        n = ma = mb = m2a = m2b = cab = 0.0
+        for r in pdf.itertuples(index=False):
+            if r.n == 0:
+                continue
+            tot = n + r.n
+            da, db = r.ma - ma, r.mb - mb
+            m2a += r.m2a + da * da * n * r.n / tot
+            m2b += r.m2b + db * db * n * r.n / tot
+            cab += r.cab + da * db * n * r.n / tot
+            ma += da * r.n / tot
+            mb += db * r.n / tot
+            n = tot
+        return pd.DataFrame([(int(pdf.i.iloc[0]), int(pdf.j.iloc[0]), int(n), m2a, m2b, cab)],
+                            columns=["i", "j", "n", "m2a", "m2b", "cab"])
+
+    return merge
+
+
 def fraud_feature_correlation(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pairwise Pearson correlation among fraud rows over pairwise-complete rows.
 
-    One aggregate computes every pair's moments; a zero variance or fewer
-    than two pairs gives NULL instead of raising.
+    Each partition reduces its fraud rows to per-pair moments with NumPy;
+    the at most ``partitions x pairs`` moment rows are merged per pair. A
+    zero variance or fewer than two pairs gives NULL instead of raising.
     """
     cols = columns or [*V_COLUMNS, "amount"]
     names = [c.upper() if c.startswith("v") else c.capitalize() for c in cols]
+    spark = txns.sparkSession
     fraud = txns.filter(F.col("class") == 1).select(
         *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
-    aggs, pairs = [], []
-    for i in range(len(cols)):
-        for j in range(i):
-            a, b = F.col(cols[i]), F.col(cols[j])
-            xa = F.when(b.isNotNull(), a)
-            xb = F.when(a.isNotNull(), b)
-            tag = f"{i}_{j}"
-            aggs += [count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{tag}"),
-                     F.covar_pop(a, b).alias(f"c_{tag}"),
-                     F.var_pop(xa).alias(f"va_{tag}"), F.var_pop(xb).alias(f"vb_{tag}")]
-            pairs.append((names[i], names[j], tag))
-    wide = fraud.agg(*aggs)
-    parts = []
-    for fa, fb, tag in pairs:
-        parts.append(f"'{fa}', '{fb}', `n_{tag}`, `c_{tag}`, `va_{tag}`, `vb_{tag}`")
-    long = wide.selectExpr(f"stack({len(pairs)}, {', '.join(parts)}) as (feature_a, feature_b, n_pairs, c, va, vb)")
-    corr = F.when((F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
-                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c") / F.sqrt(F.col("va") * F.col("vb")))))
-    return long.select("feature_a", "feature_b", corr.alias("corr"), F.col("n_pairs").cast("bigint"))
+    moment_schema = "i int, j int, n long, ma double, mb double, m2a double, m2b double, cab double"
+    parts = fraud.mapInPandas(_pair_moments(cols), moment_schema)
+    merged = parts.groupBy("i", "j").applyInPandas(
+        _merge_moments(), "i int, j int, n long, m2a double, m2b double, cab double")
+    pairs = spark.createDataFrame([(i, j, names[i], names[j]) for i in range(len(cols)) for j in range(i)],
+                                  "i int, j int, feature_a string, feature_b string")
+    out = pairs.join(merged, ["i", "j"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    corr = F.when((n >= 2) & (F.col("m2a") > 0) & (F.col("m2b") > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cab") / F.sqrt(F.col("m2a") * F.col("m2b")))))
+    return out.select("feature_a", "feature_b", corr.alias("corr"), n.alias("n_pairs")).orderBy("i", "j")
 
 
 def class_aware_sample(txns: DataFrame, n: int = 3000, seed: int = 42) -> DataFrame:

@@ -110,7 +110,7 @@ def with_weights(train: DataFrame, kind: str | None) -> DataFrame:
 
 
 def logistic_pipeline(stats_rows: list, sum_weights: float, max_iter: int = 1000) -> Pipeline:
-    """L2 logistic regression with C = 1 on standardised inputs.
+    """L2 logistic regression with C = 1 on standardised inputs (L-BFGS, tolerance 1e-4).
 
     A penalty ``C = 1`` on the summed loss equals ``regParam = 1 / sum(w)`` on
     Spark's weighted mean loss.
@@ -118,7 +118,7 @@ def logistic_pipeline(stats_rows: list, sum_weights: float, max_iter: int = 1000
     scaled = [f"z_{c}" for c in MODEL_FEATURES]
     lr = LogisticRegression(featuresCol="vec", labelCol="class", weightCol="w", maxIter=max_iter,
                             regParam=1.0 / max(sum_weights, 1.0), elasticNetParam=0.0,
-                            standardization=False, tol=1e-8)
+                            standardization=False, tol=1e-4)
     return Pipeline(stages=[scaling_stage(stats_rows), VectorAssembler(inputCols=scaled, outputCol="vec"), lr])
 
 
