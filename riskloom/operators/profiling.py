@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import count_if, hour_of_day, round_half_even
+from riskloom.operators.hash_sample import smallest_by_hash
 from riskloom.operators.histogram import density_histogram
 from riskloom.sources.transactions import V_COLUMNS
 
@@ -240,7 +241,8 @@ def class_aware_sample(txns: DataFrame, n: int = 3000, seed: int = 42) -> DataFr
 
     The legit sample is the ``n`` rows with the smallest seeded hash of
     ``txn_id``, so it does not depend on partitioning; ``n`` is the sample
-    size this operator exists to produce.
+    size this operator exists to produce. A hash cutoff keeps the work a
+    map-only filter plus a ranking of slightly more than ``n`` rows.
     """
     names = top_components(txns, 2)
     top1, top2 = (names + [None, None])[:2]
@@ -251,6 +253,5 @@ def class_aware_sample(txns: DataFrame, n: int = 3000, seed: int = 42) -> DataFr
         F.lit(top1).cast("string").alias("top1_feature"), comp(top1).alias("top1"),
         F.lit(top2).cast("string").alias("top2_feature"), comp(top2).alias("top2"))
     fraud = base.filter(F.col("class") == 1)
-    legit = (base.filter(F.col("class") == 0)
-             .orderBy(F.xxhash64(F.lit(seed), F.col("txn_id")), F.col("txn_id")).limit(n))
+    legit = smallest_by_hash(base.filter(F.col("class") == 0), n, "txn_id", seed)
     return fraud.unionByName(legit)

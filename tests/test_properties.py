@@ -137,3 +137,11 @@ def test_class_aware_sample_size_and_stability(spark, sf001):
     assert a.filter("class = 0").count() == 500
     assert a.filter("class = 1").count() == txns.filter("class = 1").count()
     assert sorted(r["txn_id"] for r in a.collect()) == sorted(r["txn_id"] for r in b.collect())
+
+
+def test_hash_sample_equals_full_sort(spark):
+    from riskloom.operators.hash_sample import smallest_by_hash
+    df = spark.range(5000).withColumnRenamed("id", "txn_id")
+    got = sorted(r["txn_id"] for r in smallest_by_hash(df, 37, seed=7).collect())
+    brute = df.withColumn("h", F.xxhash64(F.lit(7), F.col("txn_id"))).orderBy("h", "txn_id").limit(37)
+    assert got == sorted(r["txn_id"] for r in brute.collect())
