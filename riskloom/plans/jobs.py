@@ -424,13 +424,22 @@ def reload_transactions_table(spark, data_dir, output_dir: str | None = None, ta
     return verify_transactions(stored)
 
 
-def load_csv_deliveries(spark, data_dir, quarantine_dir: str | None = None):
-    from riskloom.session import workspace
+def load_csv_deliveries(spark, data_dir, staging_dir: str | None = None):
+    """Parse delivered CSV lines once, keep rejected lines in quarantine, return accepted rows.
+
+    The parsed lines are written once to ``staging_dir`` (one folder per
+    outcome); accepted rows and the quarantine are read from there.
+    """
+    from riskloom.session import fresh_workspace
     from riskloom.sources import csv_deliveries as cd, sinks
     from riskloom.sources.tables import TXN_CSV_LINES
+    stage = staging_dir or fresh_workspace(spark, "deliveries")
     parsed = cd.parse_lines(read_table(spark, data_dir, TXN_CSV_LINES))
-    sinks.write_parquet(cd.rejected_lines(parsed), quarantine_dir or workspace(spark, "quarantine", "csv_lines"))
-    return cd.accepted_lines(parsed)
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    sinks.write_parquet(parsed.withColumn("outcome", outcome), f"{stage}/parsed", ["outcome"])
+    staged = spark.read.parquet(f"{stage}/parsed")
+    sinks.write_parquet(cd.rejected_lines(staged.filter(F.col("outcome") == "rejected")), f"{stage}/quarantine")
+    return cd.accepted_lines(staged.filter(F.col("outcome") == "accepted"))
 
 
 def csv_delivery_report(spark, data_dir):
