@@ -153,8 +153,12 @@ def evaluation_report(scored: DataFrame, fn_cost: float = DEFAULT_FN_COST, fp_co
     """One experiment-log row per label: AP, F1s, costs and cells at 0.5 and at the optima.
 
     ``cost_at_optimal_t`` is the cost at the F1-optimal threshold; ``min_cost``
-    and ``cost_opt_threshold`` come from the cost search.
+    and ``cost_opt_threshold`` come from the cost search. The three passes
+    read one materialised ``(label, class, s)`` projection.
     """
+    from riskloom.session import materialize
+
+    scored = materialize(scored.select("label", "class", "s"), "evaluation_input")
     ap = average_precision(scored).select("label", "pr_auc")
     opt = optimal_thresholds(scored, fn_cost, fp_cost)
     d = confusion_cells(scored, default_threshold, ["label"]).select(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import amount_tier, is_business_hours, is_night, round_half_even
 from riskloom.operators.ordering import prefix_sums, sequence, value_ranks
-from riskloom.session import join_lookup
+from riskloom.session import join_lookup, materialize
 from riskloom.sources.transactions import PROCESSED_COLUMNS
 
 ROWS_1H = 3600
@@ -120,6 +120,7 @@ def build_features(txns: DataFrame, closed: str = "right", with_position: bool =
     With ``with_position`` the 0-based ``pos`` in ``(time_seconds, txn_id)``
     order is kept, for a chronological split without a second sort.
     """
+    txns = materialize(txns, "features_input")
     base = amount_features(txns, closed)
     base = base.withColumn("is_night", is_night("hour_of_day")) \
                .withColumn("is_business_hours", is_business_hours("hour_of_day"))

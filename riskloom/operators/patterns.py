@@ -86,6 +86,7 @@ def night_vs_day_fraud(txns: DataFrame) -> DataFrame:
 def fraud_by_amount_decile(txns: DataFrame, tiles: int = 10) -> DataFrame:
     """Fraud rate across equal-count amount tiles in ``(amount, txn_id)`` order."""
     seq = sequence(txns.select("txn_id", "amount", "class"), ["amount", "txn_id"])
+    # The sequence is checkpointed: counting it reads the frozen rows.
     n = seq.agg(F.count(F.lit(1)).alias("_n"))
     tiled = seq.crossJoin(F.broadcast(n)).withColumn("amount_decile", tile_of(F.col("pos"), F.col("_n"), tiles))
     return tiled.groupBy("amount_decile").agg(
@@ -120,6 +121,9 @@ def rule_baseline_flags(txns: DataFrame, top_share: float = 0.05) -> DataFrame:
     from riskloom.operators.ordering import value_ranks
     from riskloom.session import join_lookup
 
+    from riskloom.session import materialize
+
+    txns = materialize(txns.select("amount", "class", "time_seconds"), "rule_baseline")
     ranks = value_ranks(txns.select("amount"), "amount", F.floor(F.col("amount") / 10))
     ranks = ranks.select("amount", F.when(F.col("n") <= 1, F.lit(0.0))
                          .otherwise(F.col("n_below") / (F.col("n") - 1)).alias("_prank"))

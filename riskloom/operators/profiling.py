@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import count_if, hour_of_day, round_half_even
 from riskloom.operators.hash_sample import smallest_by_hash
 from riskloom.operators.histogram import density_histogram
+from riskloom.session import materialize
 from riskloom.sources.transactions import V_COLUMNS
 
 
@@ -51,7 +52,12 @@ def amount_histogram_by_class(txns: DataFrame, bins: int = 80, shift: float = 0.
 
 
 def amount_box_stats(txns: DataFrame) -> DataFrame:
-    """Per class: quartiles, whiskers within 1.5 IQR, outlier counts (unrounded)."""
+    """Per class: quartiles, whiskers within 1.5 IQR, outlier counts (unrounded).
+
+    Three passes (quartiles, whiskers, outliers) read one materialised
+    ``(class, amount)`` projection.
+    """
+    txns = materialize(txns.select("class", "amount"), "box_stats")
     quart = txns.groupBy("class").agg(F.percentile("amount", [0.25, 0.5, 0.75]).alias("_q"))
     quart = quart.select("class", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))

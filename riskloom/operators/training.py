@@ -27,15 +27,19 @@ MODEL_FEATURES = [
 TRAIN_FRACTION = 0.8
 
 
-def chronological_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
+def chronological_split(features: DataFrame, fraction: float = TRAIN_FRACTION, n: int | None = None) -> DataFrame:
     """Tag rows ``train`` (the first ``floor(fraction * n)`` in time order) or ``test``.
 
     ``features`` must carry ``pos`` (see ``build_features(with_position=True)``).
-    The count is a one-row aggregate, broadcast to every row.
+    Pass ``n`` when the row count is already known; otherwise it is a
+    one-row aggregate, broadcast to every row.
     """
-    n = features.agg(F.count(F.lit(1)).alias("_n"))
+    if n is not None:
+        cut = F.floor(F.lit(int(n)) * F.lit(float(fraction)))
+        return features.withColumn("split", F.when(F.col("pos") < cut, F.lit("train")).otherwise(F.lit("test")))
+    cnt = features.agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.col("_n") * F.lit(float(fraction)))
-    return features.crossJoin(F.broadcast(n)) \
+    return features.crossJoin(F.broadcast(cnt)) \
         .withColumn("split", F.when(F.col("pos") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("_n")
 
 
@@ -132,8 +136,10 @@ def forest_pipeline(num_trees: int = 200, max_depth: int = 30, seed: int = 42) -
 
 def boosted_pipeline(rounds: int = 300, step: float = 0.05, max_depth: int = 6, seed: int = 42) -> Pipeline:
     """Gradient-boosted trees with positive-class weighting, no early stopping."""
+    # Node-id caching pays off for deep trees; at depth 6 re-walking the
+    # tree is cheaper than maintaining the cached ids every round.
     gbt = GBTClassifier(featuresCol="vec", labelCol="class", weightCol="w", maxIter=rounds, stepSize=step,
-                        maxDepth=max_depth, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                        maxDepth=max_depth, seed=seed, cacheNodeIds=False, checkpointInterval=10)
     return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="vec"), gbt])
 
 

@@ -68,8 +68,11 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
         return spark.read.parquet(path)
     except Exception:
         pass
-    feats = build_features(valid_transactions(read_table(spark, data_dir, CARD_TXNS)), with_position=True)
-    out = _inputs_from(training.chronological_split(feats, fraction))
+    from riskloom.session import materialize
+
+    txns = materialize(valid_transactions(read_table(spark, data_dir, CARD_TXNS)), "model_input_rows")
+    feats = build_features(txns, with_position=True)
+    out = _inputs_from(training.chronological_split(feats, fraction, n=txns.count()))
     tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
     sinks.write_parquet(out, tmp)
     # Publish by rename so a reader never sees a half-written folder.

@@ -57,3 +57,15 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
     n = small.count()
     side = F.broadcast(small) if n <= max_broadcast_rows else small
     return big.join(side, on, how)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as parquet below the shared folder and read it back.
+
+    Operators that pass over the same input several times (statistics, then
+    a join back, then a ranking) use this so the raw scan and de-duplication
+    run once; reading parquet back also keeps column pruning for each pass.
+    """
+    path = fresh_workspace(df.sparkSession, "stage", label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
