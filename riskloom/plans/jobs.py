@@ -178,8 +178,29 @@ def catch_rate_report(spark, data_dir, model: str = DEFAULT_MODEL, t: float = 0.
 
 # ------------------------------------------------------ all-model evaluation
 
+SWEEP_SCHEMA = ("label string, threshold double, precision double, recall double, f1 double, tp bigint, "
+                "fp bigint, fn bigint, tn bigint, total_cost double, fraud_caught_pct double")
+LOG_SCHEMA = ("label string, pr_auc double, f1_at_05 double, f1_optimal double, optimal_threshold double, "
+              "cost_at_05 double, cost_at_optimal_t double, min_cost double, cost_opt_threshold double, "
+              "tp_default bigint, fp_default bigint, fn_default bigint, tn_default bigint, tp_optimal bigint, "
+              "fp_optimal bigint, fn_optimal bigint, tn_optimal bigint, fn_cost double, fp_cost double, "
+              "imbalance string")
+
+
+def stored_sweeps(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
+    """Write every model's sweep as CSV (one folder per label) and read the stored sweeps back."""
+    from riskloom.session import fresh_workspace
+    from riskloom.sources import sinks
+    out = out_dir or fresh_workspace(spark, "sweeps")
+    sinks.write_csv(evaluation.threshold_sweep(scores(spark, data_dir), fn_cost, fp_cost), out, ["label"])
+    cols = [c.split()[0] for c in SWEEP_SCHEMA.split(", ")]
+    body = ", ".join(c for c in SWEEP_SCHEMA.split(", ") if not c.startswith("label "))
+    back = sinks.read_csv(spark, out, f"{body}, label string")
+    return back.select(*cols).orderBy("label", "threshold")
+
+
 def threshold_sweeps_all_models(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0):
-    return evaluation.threshold_sweep(scores(spark, data_dir), fn_cost, fp_cost)
+    return stored_sweeps(spark, data_dir, fn_cost, fp_cost)
 
 
 def average_precision_by_model(spark, data_dir):
@@ -195,13 +216,20 @@ def optimal_thresholds_by_model(spark, data_dir, fn_cost: float = 500.0, fp_cost
     return out.select("label", "f1_threshold", "best_f1", "cost_threshold", "min_cost").orderBy("label")
 
 
-def evaluate_all_models(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0):
+def evaluate_all_models(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
+    """The experiment log from the scoring log, written as a one-file CSV table and read back."""
+    from riskloom.session import fresh_workspace
+    from riskloom.sources import sinks
     from riskloom.sources.scores import run_order
-    return evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost).orderBy(run_order("label"), "label")
+    out = out_dir or fresh_workspace(spark, "experiment_log")
+    log = evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost)
+    sinks.write_csv(log.coalesce(1), out)
+    return sinks.read_csv(spark, out, LOG_SCHEMA).orderBy(run_order("label"), "label")
 
 
 def _sweep(spark, data_dir):
-    return evaluation.threshold_sweep(scores(spark, data_dir))
+    """The analyst views read the stored sweeps, as a dashboard would."""
+    return stored_sweeps(spark, data_dir)
 
 
 def repriced_sweep(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0):
@@ -236,11 +264,17 @@ def whatif_batch(spark, data_dir):
     return views.whatif_batch(_sweep(spark, data_dir), read_table(spark, data_dir, WHATIF_REQUESTS))
 
 
-def best_model_from_scores(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0):
+def best_model_from_scores(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
+    """The winner by rounded average precision, written as one JSON record and read back."""
+    from riskloom.session import fresh_workspace
+    from riskloom.sources import sinks
     from riskloom.sources.scores import run_order
+    out = out_dir or fresh_workspace(spark, "best_model_metadata")
     log = evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost)
-    best = evaluation.best_model(log, run_order("label"))
-    return best.select(F.col("label").alias("best_model"), "pr_auc", "optimal_threshold", "fn_cost", "fp_cost")
+    best = evaluation.best_model(log, run_order("label")).select(
+        F.col("label").alias("best_model"), "pr_auc", "optimal_threshold", "fn_cost", "fp_cost")
+    sinks.write_json_record(best, out)
+    return spark.read.schema(best.schema).json(out)
 
 
 # ------------------------------------------------------ approximate reports

@@ -40,6 +40,25 @@ def require_columns(df: DataFrame, required: list[str] = REQUIRED_RAW, source: s
         raise MissingColumnsError(missing, source)
 
 
+RAW_TYPES = {"Time": "double", **{c: "double" for c in V_COLUMNS_RAW}, "Amount": "double", "Class": "int",
+             "txn_id": "bigint", "card_id": "bigint"}
+
+
+def read_raw_csv(spark, path: str, required: list[str] = REQUIRED_RAW) -> DataFrame:
+    """Read headered CSV file(s) and cast columns *by name* to the raw types.
+
+    Every column is read as text first (a supplied schema would bind by
+    position), missing required columns stop the read with all of them
+    named, and extra columns pass through untouched.
+    """
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = df.toDF(*[c.strip() for c in df.columns])
+    require_columns(df, required, path)
+    cols = [F.col(f"`{c}`").try_cast(RAW_TYPES[c]).alias(c) if c in RAW_TYPES else F.col(f"`{c}`")
+            for c in df.columns]
+    return df.select(*cols)
+
+
 def _missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 

@@ -101,3 +101,19 @@ def test_parquet_round_trip(spark, sf0001, scratch):
     back = spark.read.parquet(f"{scratch}/p")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, txns.collect()))
     assert back.filter(F.col("class").isNull()).count() == 0
+
+
+def test_csv_file_binds_by_name(spark, scratch):
+    # A made-up CSV file with reordered columns and an extra one.
+    header = ["Amount", "Class", "Time", *[f"V{i}" for i in range(28, 0, -1)], "txn_id", "card_id", "note"]
+    row = ["12.50", "1", "30.0", *[str(i) for i in range(28, 0, -1)], "9", "4", "x"]
+    path = f"{scratch}/in.csv"
+    with open(path, "w") as fh:
+        fh.write(",".join(header) + "\n" + ",".join(row) + "\n")
+    from riskloom.sources.transactions import read_raw_csv
+    r = read_raw_csv(spark, path).first()
+    assert r["Amount"] == 12.5 and r["Class"] == 1 and r["V1"] == 1.0 and r["V28"] == 28.0 and r["note"] == "x"
+    with open(f"{scratch}/bad.csv", "w") as fh:
+        fh.write("Time,Amount\n1,2\n")
+    with pytest.raises(MissingColumnsError):
+        read_raw_csv(spark, f"{scratch}/bad.csv")
