@@ -164,3 +164,24 @@ __all__ = [
     "fraud_by_amount_decile", "hourly_fraud_timeline", "rule_baseline_flags", "fraud_burst_bins",
     "TIER_ORDER",
 ]
+
+
+def card_risk_profile(txns: DataFrame) -> DataFrame:
+    """Per card: volume, frauds, fraud rate, amounts, active hours of day and time span.
+
+    Distinct active hours come from an OR of one bit per hour, so the whole
+    aggregate stays partial-then-final even for a card holding a large share
+    of all rows (no distinct-aggregate expansion).
+    """
+    hour_bit = F.expr("shiftleft(1L, _hour)")
+    out = txns.withColumn("_hour", hour_of_day("time_seconds")).groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        count_if(F.col("class") == 1).alias("fraud_count"),
+        F.round(F.avg("class") * 100, 3).alias("fraud_rate_pct"),
+        F.round(F.sum("amount"), 2).alias("total_amount"),
+        F.round(F.avg("amount"), 2).alias("avg_amount"),
+        F.round(F.max("amount"), 2).alias("max_amount"),
+        F.bit_count(F.bit_or(hour_bit)).cast("int").alias("active_hours"),
+        F.min("time_seconds").alias("first_time"),
+        F.max("time_seconds").alias("last_time"))
+    return out.orderBy(F.desc("txn_count"), "card_id")

@@ -61,6 +61,10 @@ def fraud_burst_bins(spark, data_dir, min_frauds: int = 2, top: int = 20):
     return patterns.fraud_burst_bins(transactions(spark, data_dir), min_frauds, top)
 
 
+def card_risk_profile(spark, data_dir):
+    return patterns.card_risk_profile(transactions(spark, data_dir))
+
+
 # --------------------------------------------------------------- profiling
 
 def class_balance(spark, data_dir):
