@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when its row count is at or below this.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -46,17 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is proven small.
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a lookup table (an aggregate such as one row per distinct amount or file).
 
-    The lookup is counted first (it is an aggregate, so the count is cheap);
-    above the bound the join is left to a shuffle join, where adaptive
-    execution splits skewed keys.
+    No broadcast hint is given: with adaptive execution on, Spark measures the
+    lookup's shuffle output at runtime and broadcasts it only when it is
+    below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; above that it
+    stays a shuffle join whose skewed partitions are split. The size check
+    therefore uses the real, materialised size and costs no extra pass.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    return big.join(side, on, how)
+    return big.join(small, on, how)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
