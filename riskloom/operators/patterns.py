@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import TIER_ORDER, amount_tier, count_if, hour_of_day, tier_rank
+from riskloom.functions.columns import amount_tier, count_if, hour_of_day, tier_rank
 from riskloom.operators.ordering import sequence, tile_of
 
 NIGHT_LABEL = "Night (00:00-05:59)"
@@ -159,12 +159,6 @@ def fraud_burst_bins(txns: DataFrame, min_frauds: int = 2, top: int = 20) -> Dat
     return ranked.limit(top) if top is not None else ranked
 
 
-__all__ = [
-    "fraud_overview", "fraud_rate_by_hour", "fraud_by_amount_tier", "night_vs_day_fraud",
-    "fraud_by_amount_decile", "hourly_fraud_timeline", "rule_baseline_flags", "fraud_burst_bins",
-    "TIER_ORDER",
-]
-
 
 def card_risk_profile(txns: DataFrame) -> DataFrame:
     """Per card: volume, frauds, fraud rate, amounts, active hours of day and time span.

@@ -8,13 +8,32 @@ keyword arguments carry the thresholds, costs and sizes of each report.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import approximate, evaluation, features, model_reports, patterns, profiling, views
-from riskloom.sources.scores import DEFAULT_MODEL, scored_rows
-from riskloom.sources.tables import CARD_TXNS, SCORE_EVENTS, WHATIF_REQUESTS, read_table
-from riskloom.sources.transactions import valid_transactions
+from riskloom.operators import (
+    approximate, evaluation, features, model_reports, patterns, profiling, training, views,
+)
+from riskloom.operators.sampling import smote, undersample_majority as under
+from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
+from riskloom.plans.modeling import (
+    FALLBACK_THRESHOLD, _key, _train_stats, ensure_bundle, fit_run, load_bundle, metadata_frame, model_home,
+    prepare_inputs, run_experiments, score_all, score_test_split,
+)
+from riskloom.plans.refresh import end_to_end_refresh as run_pipeline
+from riskloom.plans.refresh import incremental_feature_refresh as refresh
+from riskloom.session import fresh_workspace, workspace
+from riskloom.sources import csv_deliveries as cd
+from riskloom.sources import sinks
+from riskloom.sources.scores import DEFAULT_MODEL, run_order, scored_rows
+from riskloom.sources.sinks import publish_table
+from riskloom.sources.tables import CARD_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_path
+from riskloom.sources.transactions import (
+    REQUIRED_RAW, ingest_summary, null_census, quarantine, require_columns, valid_transactions, validation_report,
+)
+from riskloom.streaming import jobs as sj
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +212,6 @@ LOG_SCHEMA = ("label string, pr_auc double, f1_at_05 double, f1_optimal double,
 
 def stored_sweeps(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
     """Write every model's sweep as CSV (one folder per label) and read the stored sweeps back."""
-    from riskloom.session import fresh_workspace
-    from riskloom.sources import sinks
     out = out_dir or fresh_workspace(spark, "sweeps")
     sinks.write_csv(evaluation.threshold_sweep(scores(spark, data_dir), fn_cost, fp_cost), out, ["label"])
     cols = [c.split()[0] for c in SWEEP_SCHEMA.split(", ")]
@@ -222,9 +239,6 @@ def optimal_thresholds_by_model(spark, data_dir, fn_cost: float = 500.0, fp_cost
 
 def evaluate_all_models(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
     """The experiment log from the scoring log, written as a one-file CSV table and read back."""
-    from riskloom.session import fresh_workspace
-    from riskloom.sources import sinks
-    from riskloom.sources.scores import run_order
     out = out_dir or fresh_workspace(spark, "experiment_log")
     log = evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost)
     sinks.write_csv(log.coalesce(1), out)
@@ -270,9 +284,6 @@ def whatif_batch(spark, data_dir):
 
 def best_model_from_scores(spark, data_dir, fn_cost: float = 500.0, fp_cost: float = 5.0, out_dir: str | None = None):
     """The winner by rounded average precision, written as one JSON record and read back."""
-    from riskloom.session import fresh_workspace
-    from riskloom.sources import sinks
-    from riskloom.sources.scores import run_order
     out = out_dir or fresh_workspace(spark, "best_model_metadata")
     log = evaluation.evaluation_report(scores(spark, data_dir), fn_cost, fp_cost)
     best = evaluation.best_model(log, run_order("label")).select(
@@ -324,8 +335,6 @@ def feature_table_preview(spark, data_dir):
 
 def build_transaction_features(spark, data_dir, output_dir: str | None = None, table: str = "transaction_features"):
     """Build the feature table, write it as parquet (overwriting) and publish it as a table."""
-    from riskloom.sources.sinks import publish_table
-    from riskloom.session import workspace
     out = output_dir or workspace(spark, "tables", table)
     return publish_table(feature_table(spark, data_dir), out, table)
 
@@ -333,57 +342,44 @@ def build_transaction_features(spark, data_dir, output_dir: str | None = None, t
 # ------------------------------------------------------- training and models
 
 def chronological_split_summary(spark, data_dir, fraction: float = 0.8):
-    from riskloom.operators import training
     feats = features.build_features(transactions(spark, data_dir), with_position=True)
     return training.split_summary(training.chronological_split(feats, fraction))
 
 
 def _inputs(spark, data_dir):
-    from riskloom.plans.modeling import prepare_inputs
     return prepare_inputs(spark, data_dir)
 
 
 def model_feature_vectors(spark, data_dir):
-    from riskloom.operators import training
     return training.feature_vectors(_inputs(spark, data_dir))
 
 
 def scaler_statistics(spark, data_dir):
-    from riskloom.operators import training
     return training.scaler_statistics(_inputs(spark, data_dir))
 
 
 def class_weights(spark, data_dir):
-    from riskloom.operators import training
     return training.class_weights(_inputs(spark, data_dir))
 
 
 def undersample_majority(spark, data_dir, seed: int = 42):
-    from riskloom.operators.sampling import undersample_majority as under
     train = _inputs(spark, data_dir).filter(F.col("split") == "train")
     return under(train, seed).select("txn_id", F.col("class").cast("int").alias("class"))
 
 
 def smote_oversample(spark, data_dir, k: int = 5, seed: int = 42):
-    from riskloom.operators import training
-    from riskloom.operators.sampling import smote
-    from riskloom.plans.modeling import _train_stats
     inputs = _inputs(spark, data_dir)
     arrays = training.fit_scaled_inputs(inputs.filter(F.col("split") == "train"), _train_stats(inputs))
     return smote(arrays, k, seed)
 
 
 def approx_smote_neighbours(spark, data_dir, k: int = 5, seed: int = 42):
-    from riskloom.operators import training
-    from riskloom.operators.sampling import smote
-    from riskloom.plans.modeling import _train_stats
     inputs = _inputs(spark, data_dir)
     arrays = training.fit_scaled_inputs(inputs.filter(F.col("split") == "train"), _train_stats(inputs))
     return smote(arrays, k, seed, approximate=True)
 
 
 def _train_one(spark, data_dir, label, imbalance):
-    from riskloom.plans.modeling import fit_run, score_test_split
     inputs = _inputs(spark, data_dir)
     model, _ = fit_run(inputs, label, imbalance)
     return score_test_split(model, inputs, label).select("txn_id", F.col("class").cast("int").alias("class"),
@@ -405,20 +401,15 @@ def train_boosted_trees(spark, data_dir):
 
 
 def run_model_experiments(spark, data_dir):
-    from riskloom.plans.modeling import run_experiments
-    from riskloom.session import fresh_workspace
     return run_experiments(spark, data_dir, fresh_workspace(spark, "experiments"))
 
 
 def select_and_save_best_model(spark, data_dir):
-    from riskloom.plans.modeling import ensure_bundle, metadata_frame
     return metadata_frame(spark, ensure_bundle(spark, data_dir))
 
 
 def score_transactions_batch(spark, data_dir, table: str = "model_predictions"):
     """Score every transaction with the saved best model and publish the predictions table."""
-    from riskloom.plans.modeling import ensure_bundle, model_home, score_all
-    from riskloom.sources.sinks import publish_table
     preds = score_all(spark, data_dir, ensure_bundle(spark, data_dir))
     return publish_table(preds, f"{model_home(spark, data_dir)}/predictions", table, ["split"]) \
         .select("txn_id", "time_seconds", "hour_of_day", "amount", "amount_bucket", "is_night", "class",
@@ -428,16 +419,11 @@ def score_transactions_batch(spark, data_dir, table: str = "model_predictions"):
 # ------------------------------------------------ ingest, deliveries, reload
 
 def validate_raw_transactions(spark, data_dir):
-    from riskloom.sources.transactions import validation_report
     return validation_report(read_table(spark, data_dir, CARD_TXNS))
 
 
 def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
     """Validate raw captured rows, quarantine bad ones, write and publish the processed table."""
-    import logging
-    from riskloom.session import workspace
-    from riskloom.sources import sinks
-    from riskloom.sources.transactions import ingest_summary, null_census, quarantine, require_columns, REQUIRED_RAW
     log = logging.getLogger("riskloom.ingest")
     raw = read_table(spark, data_dir, CARD_TXNS)
     require_columns(raw, REQUIRED_RAW, "card_txns")
@@ -454,9 +440,6 @@ def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, tabl
 
 def reload_transactions_table(spark, data_dir, output_dir: str | None = None, table: str = "transactions"):
     """Replace the typed warehouse table (ids restarting at 1) and verify it."""
-    from riskloom.operators.warehouse import typed_transactions, verify_transactions
-    from riskloom.session import workspace
-    from riskloom.sources import sinks
     out = output_dir or workspace(spark, "tables", table)
     stored = sinks.publish_table(typed_transactions(transactions(spark, data_dir)), out, table)
     return verify_transactions(stored)
@@ -468,9 +451,6 @@ def load_csv_deliveries(spark, data_dir, staging_dir: str | None = None):
     The parsed lines are written once to ``staging_dir`` (one folder per
     outcome); accepted rows and the quarantine are read from there.
     """
-    from riskloom.session import fresh_workspace
-    from riskloom.sources import csv_deliveries as cd, sinks
-    from riskloom.sources.tables import TXN_CSV_LINES
     stage = staging_dir or fresh_workspace(spark, "deliveries")
     parsed = cd.parse_lines(read_table(spark, data_dir, TXN_CSV_LINES))
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
@@ -481,16 +461,11 @@ def load_csv_deliveries(spark, data_dir, staging_dir: str | None = None):
 
 
 def csv_delivery_report(spark, data_dir):
-    from riskloom.sources import csv_deliveries as cd
-    from riskloom.sources.tables import TXN_CSV_LINES
     return cd.delivery_report(read_table(spark, data_dir, TXN_CSV_LINES))
 
 
 def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_merged"):
     """Upsert accepted delivered lines into the processed table by txn_id and publish it."""
-    from riskloom.operators.warehouse import upsert_deliveries
-    from riskloom.session import workspace
-    from riskloom.sources import sinks
     accepted = load_csv_deliveries(spark, data_dir)
     merged = upsert_deliveries(transactions(spark, data_dir), accepted)
     out = output_dir or workspace(spark, "tables", table)
@@ -500,56 +475,41 @@ def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None,
 # ----------------------------------------------------------------- streaming
 
 def _stream_dirs(spark, name):
-    from riskloom.session import fresh_workspace
     base = fresh_workspace(spark, "streams", name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def stream_ingest_transactions(spark, data_dir, lateness_seconds: int = 25200):
-    from riskloom.sources.tables import table_path
-    from riskloom.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "ingest")
     return sj.stream_ingest(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
 
 
 def stream_card_hourly_activity(spark, data_dir, lateness_seconds: int = 25200):
-    from riskloom.sources.tables import table_path
-    from riskloom.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "card_hourly")
     return sj.stream_card_hourly_activity(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
 
 
 def stream_fraud_bursts(spark, data_dir, min_frauds: int = 2, lateness_seconds: int = 25200):
-    from riskloom.sources.tables import table_path
-    from riskloom.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "bursts")
     return sj.stream_fraud_bursts(spark, table_path(data_dir, CARD_TXNS), out, ckpt, min_frauds, lateness_seconds)
 
 
 def stream_hourly_fraud_counts(spark, data_dir, lateness_seconds: int = 25200):
-    from riskloom.sources.tables import table_path
-    from riskloom.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "hourly")
     return sj.stream_hourly_fraud_counts(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
 
 
 def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7200):
-    from riskloom.sources.tables import table_path
-    from riskloom.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "latest_scores")
     return sj.stream_latest_scores(spark, table_path(data_dir, SCORE_EVENTS), out, ckpt, lateness_seconds)
 
 
 def stream_score_transactions(spark, data_dir):
     """Score feature rows as they arrive with the saved best model."""
-    from riskloom.plans.modeling import FALLBACK_THRESHOLD, ensure_bundle, load_bundle, model_home, prepare_inputs
-    from riskloom.streaming import jobs as sj
     bundle = ensure_bundle(spark, data_dir)
     _, meta = load_bundle(spark, bundle)
     thr = meta.get("optimal_threshold")
     prepare_inputs(spark, data_dir)
-    from riskloom.session import workspace
-    from riskloom.plans.modeling import _key
     feed = workspace(spark, "inputs", _key(data_dir), "frac_0.8")
     out, ckpt = _stream_dirs(spark, "scoring")
     return sj.stream_score(spark, feed, f"{bundle}/model", FALLBACK_THRESHOLD if thr is None else float(thr),
@@ -560,13 +520,9 @@ def stream_score_transactions(spark, data_dir):
 
 def incremental_feature_refresh(spark, data_dir, home: str | None = None):
     """Velocity features maintained day batch by day batch with persisted carry-over."""
-    from riskloom.plans.refresh import incremental_feature_refresh as refresh
-    from riskloom.session import fresh_workspace
     return refresh(spark, transactions(spark, data_dir), home or fresh_workspace(spark, "incremental"))
 
 
 def end_to_end_refresh(spark, data_dir, run_dir: str | None = None):
     """Ingest, CSV merge, features, training, scoring and reports, resumable by stage."""
-    from riskloom.plans.refresh import end_to_end_refresh as run
-    from riskloom.session import fresh_workspace
-    return run(spark, data_dir, run_dir or fresh_workspace(spark, "pipeline"))
+    return run_pipeline(spark, data_dir, run_dir or fresh_workspace(spark, "pipeline"))

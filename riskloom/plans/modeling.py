@@ -11,12 +11,10 @@ the learned operating threshold).
 from __future__ import annotations
 
 import hashlib
-import json
 import time
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,5 +209,3 @@ def metadata_frame(spark: SparkSession, bundle_path: str) -> DataFrame:
     return spark.read.json(f"{bundle_path}/metadata").select(
         "best_model", "pr_auc", "feature_cols", "fn_cost", "fp_cost", "optimal_threshold")
 
-
-__all__ = ["VectorAssembler", "json"]

@@ -11,7 +11,7 @@ from riskloom.operators import evaluation, features, patterns, training
 from riskloom.sources.transactions import valid_transactions
 from tests.helpers import raw_rows, scored
 
-# Eight transactions: tier edges at 10, 100 and 1000, a tie at time 0,
+# Eight transactions made up for the test: tier edges at 10, 100 and 1000, a tie at time 0,
 # an exact half hour for the nearest-hour bin, and a second day.
 ROWS = [
     {"txn_id": 0, "Time": 0.0, "Amount": 0.00},

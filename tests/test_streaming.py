@@ -13,6 +13,7 @@ from tests.helpers import raw_rows
 
 
 def _feed_rows():
+    # Transactions made up for the test: one every ten minutes over three cards.
     rows = []
     for i in range(60):
         rows.append({"txn_id": i, "card_id": 1 + i % 3, "Time": float(600 * i), "Amount": float(i % 7),
@@ -59,7 +60,9 @@ def test_stream_ingest_survives_restart(spark, scratch):
     got = sj.stream_ingest(spark, feed, out, ckpt)
     again = sj.stream_ingest(spark, feed, out, ckpt)  # nothing new: unchanged
     expected = valid_transactions(raw_rows(spark, rows))
-    key = lambda df: sorted(tuple(r) for r in df.orderBy("txn_id").collect())
+    def key(df):
+        return sorted(tuple(r) for r in df.orderBy("txn_id").collect())
+
     assert key(got) == key(expected) == key(again)
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
