@@ -3,8 +3,8 @@
 ``build_features`` derives the twelve model features for every valid
 transaction. The "last hour" and "last 24 hours" velocity features of the
 feature table count *rows* in ``(time_seconds, txn_id)`` order (a trailing
-frame of 3,600 and 86,400 rows), which is how the published models were
-trained; :func:`time_window_velocity` computes the same columns over true
+frame of 3,600 and 86,400 rows), the form the classifiers here are trained
+on; :func:`time_window_velocity` computes the same columns over true
 time ranges and :func:`card_velocity_features` per card.
 
 Plan shape. Row-order features need each row's global position; positions

@@ -30,7 +30,7 @@ parsed AS (
     CASE WHEN d_card_id = floor(d_card_id) THEN CAST(d_card_id AS BIGINT) END AS cid
   FROM q
 ),
-judged AS (
+checked AS (
   SELECT *, CASE
       WHEN NOT header_ok THEN 'header'
       WHEN NOT count_ok THEN 'count'
@@ -45,5 +45,5 @@ judged AS (
 SELECT h.file_name, len(h.missing) = 0 AS header_ok, h.missing AS missing_columns,
   count(j.line_no) AS data_lines, count(j.line_no) FILTER (WHERE j.reason IS NULL) AS accepted_lines,
   count(j.line_no) FILTER (WHERE j.reason IS NOT NULL) AS rejected_lines
-FROM h LEFT JOIN judged j ON j.file_name = h.file_name
+FROM h LEFT JOIN checked j ON j.file_name = h.file_name
 GROUP BY h.file_name, h.missing ORDER BY h.file_name
