@@ -1,27 +1,30 @@
-"""Session helpers: shared folders, size-checked broadcast joins."""
+"""Session helpers: the shared folder, lookup joins and staged inputs."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below it, so every executor
     can read what another wrote. It is read from the session; a job never
-    picks its own when the cluster names one.
+    picks its own when the cluster names one. Only a local-mode session
+    with no folder at all gets a fresh temporary one; on a cluster the
+    missing setting is an error, since a machine-local folder would not be
+    shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            root = sc_dir
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
