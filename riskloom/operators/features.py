@@ -133,27 +133,43 @@ def _trailing_totals(per_key_time: DataFrame, keys: list[str], spans: list[float
     """For each (keys, t): running count/cents through t and strictly before t - span.
 
     ``per_key_time`` has keys, ``t``, ``c`` (rows at t) and ``a`` (cents at t).
+    For a span ``w`` the clock is cut into buckets ``w`` wide, so the probe
+    ``t - w`` of a row in bucket ``h`` always lies in bucket ``h - 1``. Probes
+    and running totals are merged in one ordered pass partitioned by
+    (keys, bucket); a probe with no earlier total in its bucket takes the
+    running total at the bucket's start, or at the owner bucket's start when
+    the previous bucket is empty.
     """
-    cum = prefix_sums(per_key_time, "t", ["c", "a"], F.floor(F.col("t") / SPAN_24H), keys, inclusive=True)
-    totals = cum.select(*keys, "t", F.col("c_cum").alias("C"), F.col("a_cum").alias("A"))
-    out = totals
+    per = per_key_time.select(*keys, "t", F.col("c").alias("_rows_at"), F.col("a").alias("_cents_at"))
+    cum = prefix_sums(per, "t", ["_rows_at", "_cents_at"], F.floor(F.col("t") / SPAN_24H), keys, inclusive=True)
+    totals = cum.select(*keys, "t", "_rows_at", "_cents_at",
+                        F.col("_rows_at_cum").alias("C"), F.col("_cents_at_cum").alias("A"))
+    out = totals.select(*keys, "t", "C", "A")
     for i, span in enumerate(spans):
+        hb = F.floor(F.col("t") / F.lit(span)).cast("long")
+        starts = totals.groupBy(*keys, hb.alias("_b")).agg(
+            F.min(F.col("C") - F.col("_rows_at")).alias("_sc"), F.min(F.col("A") - F.col("_cents_at")).alias("_sa"))
         probes = totals.select(*keys, (F.col("t") - F.lit(span)).alias("_x"), F.col("t").alias("_owner"),
-                               F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("C"),
-                               F.lit(None).cast("long").alias("A"))
+                               (hb - 1).alias("_g"), hb.alias("_h"), F.lit(0).alias("_kind"),
+                               F.lit(None).cast("long").alias("C"), F.lit(None).cast("long").alias("A"))
         marks = totals.select(*keys, F.col("t").alias("_x"), F.lit(None).cast("double").alias("_owner"),
-                              F.lit(1).alias("_kind"), "C", "A")
+                              hb.alias("_g"), F.lit(None).cast("long").alias("_h"), F.lit(1).alias("_kind"),
+                              "C", "A")
         # Probes sort before totals at the same time, so a total at exactly
         # t - span is not counted: the frame starts at t - span inclusive.
-        w = Window.partitionBy(*keys).orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy(*keys, "_g").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, -1)
         merged = probes.unionByName(marks).select(
-            *keys, "_owner", "_kind",
+            *keys, "_owner", "_g", "_h", "_kind",
             F.last("C", ignorenulls=True).over(w).alias("_cb"),
             F.last("A", ignorenulls=True).over(w).alias("_ab"))
-        before = merged.filter(F.col("_kind") == 0).select(
+        got = merged.filter(F.col("_kind") == 0)
+        at_g = starts.select(*keys, F.col("_b").alias("_g"), F.col("_sc").alias("_sc_g"), F.col("_sa").alias("_sa_g"))
+        at_h = starts.select(*keys, F.col("_b").alias("_h"), F.col("_sc").alias("_sc_h"), F.col("_sa").alias("_sa_h"))
+        got = got.join(at_g, [*keys, "_g"], "left").join(at_h, [*keys, "_h"], "left")
+        before = got.select(
             *keys, F.col("_owner").alias("t"),
-            F.coalesce(F.col("_cb"), F.lit(0)).alias(f"C_before_{i}"),
-            F.coalesce(F.col("_ab"), F.lit(0)).alias(f"A_before_{i}"))
+            F.coalesce(F.col("_cb"), F.col("_sc_g"), F.col("_sc_h")).alias(f"C_before_{i}"),
+            F.coalesce(F.col("_ab"), F.col("_sa_g"), F.col("_sa_h")).alias(f"A_before_{i}"))
         out = out.join(before, [*keys, "t"])
     return out
 

@@ -145,3 +145,32 @@ def test_hash_sample_equals_full_sort(spark):
     got = sorted(r["txn_id"] for r in smallest_by_hash(df, 37, seed=7).collect())
     brute = df.withColumn("h", F.xxhash64(F.lit(7), F.col("txn_id"))).orderBy("h", "txn_id").limit(37)
     assert got == sorted(r["txn_id"] for r in brute.collect())
+
+
+def test_time_frames_equal_brute_force_across_empty_buckets(spark):
+    import random
+
+    from riskloom.operators.features import card_velocity_features, time_window_velocity
+    from riskloom.sources.transactions import valid_transactions
+    from tests.helpers import raw_rows
+
+    rnd = random.Random(3)
+    # Made-up times: clusters days apart (empty buckets), exact hour and day edges, and ties.
+    times = [0.0, 3600.0, 3600.0, 7200.0, 86400.0, 86400.0 + 3600, 3 * 86400.0, 3 * 86400.0 + 1]
+    times += [float(rnd.choice([0, 2, 5]) * 86400 + rnd.randint(0, 90000)) for _ in range(250)]
+    rows = [{"txn_id": i, "card_id": 1 + i % 4, "Time": t, "Amount": round(rnd.uniform(0, 50), 2)}
+            for i, t in enumerate(times)]
+    txns = valid_transactions(raw_rows(spark, rows))
+    got = {r["txn_id"]: r for r in time_window_velocity(txns).collect()}
+    card = {r["txn_id"]: r for r in card_velocity_features(txns).collect()}
+    for r in rows:
+        t = r["Time"]
+        h1 = [x for x in rows if t - 3600 <= x["Time"] <= t]
+        d1 = [x for x in rows if t - 86400 <= x["Time"] <= t]
+        g = got[r["txn_id"]]
+        assert g["txn_count_last_1hr"] == len(h1) - 1 and g["txn_count_last_24hr"] == len(d1) - 1
+        assert abs(g["amount_sum_last_1hr"] - (sum(x["Amount"] for x in h1) - r["Amount"])) < 1e-6
+        mine = [x for x in h1 if x["card_id"] == r["card_id"]]
+        mine24 = [x for x in d1 if x["card_id"] == r["card_id"]]
+        c = card[r["txn_id"]]
+        assert c["card_txn_count_last_1hr"] == len(mine) - 1 and c["card_txn_count_last_24hr"] == len(mine24) - 1
