@@ -41,28 +41,34 @@ def approx_score_sweep(scored: DataFrame, resolution: int = 10000, grid: list[fl
 
     A row is counted at grid point ``g`` when its histogram bin starts at or
     above ``floor(g * resolution)``; only rows in the bin holding ``g`` can
-    be miscounted, and those lie within one bin width of ``g``.
+    be miscounted, and those lie within one bin width of ``g``. Histogram
+    bins are mapped to grid intervals by binary search and summed from the
+    top, so no bin is compared with every grid point.
     """
     pts = THRESHOLD_GRID if grid is None else grid
     spark = scored.sparkSession
-    h = scored.groupBy("label", F.floor(F.col("s") * resolution).cast("int").alias("_b")).agg(
+    h = scored.groupBy("label", F.floor(F.col("s") * resolution).cast("double").alias("_b")).agg(
         count_if(F.col("class") == 1).alias("_f"), count_if(F.col("class") == 0).alias("_l"))
-    # At most resolution + 1 bins per model: per-model windows over histogram bins.
-    w = Window.partitionBy("label").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, 0)
-    cum = h.select("label", "_b", F.sum("_f").over(w).alias("_tp"), F.sum("_l").over(w).alias("_fp"))
-    totals = h.groupBy("label").agg(F.sum("_f").cast("bigint").alias("n_fraud"),
-                                    F.sum("_l").cast("bigint").alias("n_legit"))
-    g = grid_frame(spark, pts).withColumn("_k", F.floor(F.col("threshold_raw") * resolution).cast("int"))
-    frame = totals.crossJoin(F.broadcast(g))
-    # For each grid point, the cumulative counts of the lowest bin at or above it.
-    j = frame.join(cum, (frame.label == cum.label) & (cum._b >= frame._k), "left")
-    agg = j.groupBy(frame.label, "grid_index", "threshold_raw", "n_fraud", "n_legit").agg(
-        F.max_by(F.struct("_tp", "_fp"), -F.col("_b")).alias("_c"))
-    return agg.select(
-        F.col("label"), F.round("threshold_raw", 4).alias("threshold"),
-        F.coalesce(F.col("_c._tp"), F.lit(0)).cast("bigint").alias("tp"),
-        F.coalesce(F.col("_c._fp"), F.lit(0)).cast("bigint").alias("fp"),
-        "n_fraud", "n_legit").orderBy("label", "threshold")
+    starts = sorted({float(int(g * resolution)) for g in pts})
+    b = Bucketizer(splits=[float("-inf"), *starts, float("inf")], inputCol="_b", outputCol="_j")
+    per_j = b.transform(h).groupBy("label", F.col("_j").cast("int").alias("_j")).agg(
+        F.sum("_f").alias("_f"), F.sum("_l").alias("_l"))
+    totals = per_j.groupBy("label").agg(F.sum("_f").cast("bigint").alias("n_fraud"),
+                                        F.sum("_l").cast("bigint").alias("n_legit"))
+    start_index = {v: i for i, v in enumerate(starts)}
+    g = spark.createDataFrame([(i, float(x), start_index[float(int(x * resolution))] + 1) for i, x in enumerate(pts)],
+                              "grid_index int, threshold_raw double, _j int")
+    # Labels x grid points, a small frame; interval j holds bins from start j on.
+    j_frame = totals.crossJoin(F.broadcast(g.select("_j").distinct()))
+    cum = j_frame.join(per_j, ["label", "_j"], "left").select(
+        "label", "_j", "n_fraud", "n_legit",
+        F.coalesce(F.col("_f"), F.lit(0)).alias("_f"), F.coalesce(F.col("_l"), F.lit(0)).alias("_l"))
+    w = Window.partitionBy("label").orderBy(F.desc("_j")).rowsBetween(Window.unboundedPreceding, 0)
+    cum = cum.select("label", "_j", "n_fraud", "n_legit",
+                     F.sum("_f").over(w).cast("bigint").alias("tp"), F.sum("_l").over(w).cast("bigint").alias("fp"))
+    out = cum.join(F.broadcast(g), "_j")
+    return out.select("label", F.round("threshold_raw", 4).alias("threshold"), "tp", "fp", "n_fraud", "n_legit") \
+        .orderBy("label", "threshold")
 
 
 def approx_amount_percentile(txns: DataFrame, points: int = 5000, accuracy: int = 20000) -> DataFrame:
