@@ -26,9 +26,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 OPEN_SEQUENCES = 1 << 17
-PACKER_ROWS = 250_000
+PACKER_ROWS = 20_000
+BATCH_CHARS = 1_000_000
+KNOWN_PIECES = 300_000
 
 _tokenizers: dict[str, Tokenizer] = {}
+_known: dict[str, dict[str, np.ndarray]] = {}  # ids of pieces met before, by tokenizer
 
 
 def tokenizer(path: str) -> Tokenizer:
@@ -40,11 +43,16 @@ def tokenizer(path: str) -> Tokenizer:
 
 
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
-    """Token ids of each text; every different piece of the texts is tokenised once."""
-    split = split_pieces(texts)
-    coded = [e.ids for e in tokenizer(path).encode_batch_fast(split.words, add_special_tokens=False)]
+    """Token ids of each text; pieces that recur are tokenised once and then remembered."""
+    split, known = split_pieces(texts), _known.setdefault(path, {})
+    if len(known) > KNOWN_PIECES:
+        known.clear()
+    new = [w for w in split.words if w not in known]
+    for word, found in zip(new, tokenizer(path).encode_batch_fast(new, add_special_tokens=False), strict=True):
+        known[word] = np.array(found.ids, dtype=np.uint32)
+    coded = [known[w] for w in split.words]
     sizes = np.array([len(c) for c in coded], dtype=np.int64)
-    flat = np.fromiter((i for c in coded for i in c), dtype=np.uint32, count=int(sizes.sum()))
+    flat = np.concatenate(coded) if coded else np.zeros(0, np.uint32)
     ids = flat[ragged((np.cumsum(sizes) - sizes)[split.order], sizes[split.order])]
     ends = np.concatenate([[0], np.cumsum(sizes[split.order])])[np.cumsum(split.per_text)]
     return np.split(ids, ends[:-1]) if texts else []
@@ -63,7 +71,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def run(frames):
-        for frame in text_batches(frames):
+        for frame in text_batches(frames, limit=BATCH_CHARS):
             texts = frame["text"].fillna("").tolist()
             coded = token_ids(texts, tokenizer_path)
             rows = []
