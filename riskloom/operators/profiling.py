@@ -151,11 +151,11 @@ def top_feature_densities(txns: DataFrame, k: int = 8, bins: int = 80) -> DataFr
 
 
 def _pair_moments(columns: list[str]):
-    """mapInPandas function: per-partition moments of every column pair over rows where both are set.
+    """mapInPandas function: moments, batch by batch, of every column pair over rows where both are set.
 
     Emits one row per pair (i > j) with n, means and central second moments,
-    computed by masked matrix products, so a partition is reduced in a few
-    vectorised passes whatever its size.
+    and the range of either side, which shows constant columns without
+    rounding noise. A task holds one batch at a time.
     """
     k = len(columns)
 
@@ -163,30 +163,22 @@ def _pair_moments(columns: list[str]):
         import numpy as np
         import pandas as pd
 
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        x = pdf[columns].to_numpy(dtype=np.float64)
-        m = ~np.isnan(x)
-        x0 = np.where(m, x, 0.0)
-        mf = m.astype(np.float64)
-        n = mf.T @ mf                      # rows where both a and b are set
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean_a = (x0.T @ mf) / n       # mean of a over rows where b is set
-            mean_b = mean_a.T
-        rows = []
-        for i in range(k):
-            for j in range(i):
-                both = m[:, i] & m[:, j]
-                cnt = int(both.sum())
-                if cnt == 0:
-                    continue
-                a, b = x[both, i], x[both, j]
-                ma, mb = float(mean_a[i, j]), float(mean_b[i, j])
-                da, db = a - ma, b - mb
-                rows.append((i, j, cnt, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
-        yield pd.DataFrame(rows, columns=["i", "j", "n", "ma", "mb", "m2a", "m2b", "cab"])
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=np.float64)
+            m = ~np.isnan(x)
+            rows = []
+            for i in range(k):
+                for j in range(i):
+                    both = m[:, i] & m[:, j]
+                    cnt = int(both.sum())
+                    if cnt == 0:
+                        continue
+                    a, b = x[both, i], x[both, j]
+                    ma, mb = float(a.mean()), float(b.mean())
+                    da, db = a - ma, b - mb
+                    rows.append((i, j, cnt, ma, mb, float(da @ da), float(db @ db), float(da @ db),
+                                 float(a.min()), float(a.max()), float(b.min()), float(b.max())))
+            yield pd.DataFrame(rows, columns=["i", "j", "n", "ma", "mb", "m2a", "m2b", "cab", "la", "ha", "lb", "hb"])
 
     return run
 
@@ -211,8 +203,9 @@ def _merge_moments():
             ma += da * r.n / tot
             mb += db * r.n / tot
             n = tot
-        return pd.DataFrame([(int(pdf.i.iloc[0]), int(pdf.j.iloc[0]), int(n), m2a, m2b, cab)],
-                            columns=["i", "j", "n", "m2a", "m2b", "cab"])
+        varied = bool(pdf.la.min() < pdf.ha.max() and pdf.lb.min() < pdf.hb.max())
+        return pd.DataFrame([(int(pdf.i.iloc[0]), int(pdf.j.iloc[0]), int(n), m2a, m2b, cab, varied)],
+                            columns=["i", "j", "n", "m2a", "m2b", "cab", "varied"])
 
     return merge
 
@@ -229,15 +222,15 @@ def fraud_feature_correlation(txns: DataFrame, columns: list[str] | None = None)
     spark = txns.sparkSession
     fraud = txns.filter(F.col("class") == 1).select(
         *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
-    moment_schema = "i int, j int, n long, ma double, mb double, m2a double, m2b double, cab double"
+    moment_schema = "i int, j int, n long, ma double, mb double, m2a double, m2b double, cab double, la double, ha double, lb double, hb double"
     parts = fraud.mapInPandas(_pair_moments(cols), moment_schema)
     merged = parts.groupBy("i", "j").applyInPandas(
-        _merge_moments(), "i int, j int, n long, m2a double, m2b double, cab double")
+        _merge_moments(), "i int, j int, n long, m2a double, m2b double, cab double, varied boolean")
     pairs = spark.createDataFrame([(i, j, names[i], names[j]) for i in range(len(cols)) for j in range(i)],
                                   "i int, j int, feature_a string, feature_b string")
     out = pairs.join(merged, ["i", "j"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    corr = F.when((n >= 2) & (F.col("m2a") > 0) & (F.col("m2b") > 0),
+    corr = F.when((n >= 2) & F.col("varied") & (F.col("m2a") > 0) & (F.col("m2b") > 0),
                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cab") / F.sqrt(F.col("m2a") * F.col("m2b")))))
     return out.select("feature_a", "feature_b", corr.alias("corr"), n.alias("n_pairs")).orderBy("i", "j")
 

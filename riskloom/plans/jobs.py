@@ -19,7 +19,7 @@ from riskloom.operators import (
 from riskloom.operators.sampling import smote, undersample_majority as under
 from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
 from riskloom.plans.modeling import (
-    FALLBACK_THRESHOLD, _key, _train_stats, ensure_bundle, fit_run, load_bundle, metadata_frame, model_home,
+    FALLBACK_THRESHOLD, _train_stats, ensure_bundle, fit_run, inputs_path, load_bundle, metadata_frame, model_home,
     prepare_inputs, run_experiments, score_all, score_test_split,
 )
 from riskloom.plans.refresh import end_to_end_refresh as run_pipeline
@@ -408,10 +408,25 @@ def select_and_save_best_model(spark, data_dir):
     return metadata_frame(spark, ensure_bundle(spark, data_dir))
 
 
+def caught_frauds(predictions):
+    """One row: frauds of the test part, and those flagged at 0.5 and at the stored threshold."""
+    frauds = predictions.filter((F.col("split") == "test") & (F.col("class") == 1))
+    return frauds.agg(F.count(F.lit(1)).alias("frauds"), F.coalesce(F.sum("pred_05"), F.lit(0)).alias("caught_at_05"),
+                      F.coalesce(F.sum("pred_optimal"), F.lit(0)).alias("caught_at_optimal"))
+
+
 def score_transactions_batch(spark, data_dir, table: str = "model_predictions"):
-    """Score every transaction with the saved best model and publish the predictions table."""
-    preds = score_all(spark, data_dir, ensure_bundle(spark, data_dir))
-    return publish_table(preds, f"{model_home(spark, data_dir)}/predictions", table, ["split"]) \
+    """Score every transaction with the saved best model, publish the predictions and report the frauds caught.
+
+    The report (test frauds, and how many are caught at 0.5 and at the stored
+    threshold) is logged and kept as a JSON record beside the predictions.
+    """
+    home = model_home(spark, data_dir)
+    preds = publish_table(score_all(spark, data_dir, ensure_bundle(spark, data_dir)), f"{home}/predictions", table, ["split"])
+    caught = caught_frauds(preds)
+    sinks.write_json_record(caught, f"{home}/caught_frauds")
+    logging.getLogger("riskloom.scoring").warning("test frauds=%s caught at 0.5=%s caught at the stored threshold=%s", *caught.first())
+    return preds \
         .select("txn_id", "time_seconds", "hour_of_day", "amount", "amount_bucket", "is_night", "class",
                 "split", "fraud_prob", "pred_05", "pred_optimal")
 
@@ -499,7 +514,7 @@ def stream_hourly_fraud_counts(spark, data_dir, lateness_seconds: int = 25200):
     return sj.stream_hourly_fraud_counts(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
 
 
-def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7200):
+def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7260):
     out, ckpt = _stream_dirs(spark, "latest_scores")
     return sj.stream_latest_scores(spark, table_path(data_dir, SCORE_EVENTS), out, ckpt, lateness_seconds)
 
@@ -510,7 +525,7 @@ def stream_score_transactions(spark, data_dir):
     _, meta = load_bundle(spark, bundle)
     thr = meta.get("optimal_threshold")
     prepare_inputs(spark, data_dir)
-    feed = workspace(spark, "inputs", _key(data_dir), "frac_0.8")
+    feed = inputs_path(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "scoring")
     return sj.stream_score(spark, feed, f"{bundle}/model", FALLBACK_THRESHOLD if thr is None else float(thr),
                            out, ckpt)

@@ -10,7 +10,6 @@ the learned operating threshold).
 
 from __future__ import annotations
 
-import hashlib
 import time
 import uuid
 
@@ -24,7 +23,7 @@ from riskloom.operators.sampling import smote, undersample_majority
 from riskloom.session import workspace
 from riskloom.sources import sinks
 from riskloom.sources.scores import run_order
-from riskloom.sources.tables import CARD_TXNS, read_table
+from riskloom.sources.tables import CARD_TXNS, path_exists, read_table, table_identity
 from riskloom.sources.transactions import valid_transactions
 
 RUNS = [
@@ -43,13 +42,14 @@ LOG_COLUMNS = [
 FALLBACK_THRESHOLD = 0.46
 
 
-def _key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def model_home(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding the models trained on the transactions as they are now; new data gets a new folder."""
+    return workspace(spark, "models", table_identity(spark, data_dir, CARD_TXNS))
 
 
-def model_home(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the models trained on one data folder."""
-    return workspace(spark, "models", _key(data_dir))
+def inputs_path(spark: SparkSession, data_dir: str, fraction: float = training.TRAIN_FRACTION) -> str:
+    """Where the model inputs made from the present transactions are kept."""
+    return workspace(spark, "inputs", table_identity(spark, data_dir, CARD_TXNS), f"frac_{fraction}")
 
 
 def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = training.TRAIN_FRACTION,
@@ -61,11 +61,9 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
     """
     if features is not None:
         return _inputs_from(training.chronological_split(features, fraction))
-    path = workspace(spark, "inputs", _key(data_dir), f"frac_{fraction}")
-    try:
+    path = inputs_path(spark, data_dir, fraction)
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        pass
     from riskloom.session import materialize
 
     txns = materialize(valid_transactions(read_table(spark, data_dir, CARD_TXNS)), "model_input_rows")
@@ -181,13 +179,10 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
     """Path of the saved best-model bundle, training the runs first if none is saved."""
     home = model_home(spark, data_dir)
     path = f"{home}/best_model"
-    try:
-        spark.read.json(f"{path}/metadata").first()
-        PipelineModel.load(f"{path}/model")
-        return path
-    except Exception:
+    # The metadata is written last, so a bundle that has it is whole; an error in reading it is not hidden.
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
         run_experiments(spark, data_dir, home)
-        return path
+    return path
 
 
 def score_all(spark: SparkSession, data_dir: str, bundle_path: str, features: DataFrame | None = None) -> DataFrame:

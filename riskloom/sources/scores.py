@@ -66,15 +66,12 @@ def current_scores(events: DataFrame, model: str | None = None, with_events: boo
     carried the pair is added as ``n_events``.
     """
     e = score_entries(events, model)
-    aggs = [
-        F.max_by(F.struct("fraud_prob", "score_time"), "score_time").alias("latest"),
-    ]
+    # Two plain values, which can be aggregated by hash; a struct would need a sort.
+    aggs = [F.max_by("fraud_prob", "score_time").alias("fraud_prob"), F.max("score_time").alias("score_time")]
     if with_events:
         aggs.append(F.count_distinct("score_time").alias("n_events"))
     out = e.groupBy("txn_id", "model_label").agg(*aggs)
-    cols = ["txn_id", "model_label",
-            F.col("latest.fraud_prob").alias("fraud_prob"),
-            F.col("latest.score_time").alias("score_time")]
+    cols = ["txn_id", "model_label", "fraud_prob", "score_time"]
     if with_events:
         cols.append("n_events")
     return out.select(*cols)

@@ -7,6 +7,8 @@ catalog tables over their parquet folder, so SQL users query the same files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -18,8 +20,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def publish_table(df: DataFrame, path: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as parquet, (re)register ``table`` over it, return the stored table."""
+    """Write ``df`` as a new version below ``path``, switch ``table`` to it, and return the stored table.
+
+    Earlier versions stay as they are: results that were read from them keep
+    working, and a write that fails leaves the table untouched.
+    """
     spark = df.sparkSession
+    path = f"{path}/version_{uuid.uuid4().hex[:12]}"
     write_parquet(df, path, partition_by)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=path, source="parquet")

@@ -120,7 +120,7 @@ def stream_fraud_bursts(spark: SparkSession, feed: str, out: str, checkpoint: st
 
 
 def stream_latest_scores(spark: SparkSession, feed: str, out: str, checkpoint: str,
-                         lateness_seconds: int = 7200) -> DataFrame:
+                         lateness_seconds: int = 7260) -> DataFrame:
     """Current score per (txn_id, model_label) from the scoring log, re-sent events ignored.
 
     Events are de-duplicated on (txn_id, score_time) under a watermark, then

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import regex
 import tiktoken
+import tiktoken.load
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, languages, lines, near_duplicates, packing, pii, repeats
@@ -161,7 +162,7 @@ def test_personal_data_is_found_and_replaced(spark, nothing):
              "call +49 (30) 1234567 é\U0001F600 x@y.example", None, "", "1 2" * 2000, "a@b" + ".c" * 3000]
     got = [r for r in pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
     assert [r.text for r in got[:6]] == ["mail [EMAIL] now", "ip [IP] and 10.0.0.256", "card [CARD], not 4111 1111 1111 1112", "call [PHONE] é\U0001F600 [EMAIL]", "", ""]
-    assert [(s.start, s.end, s.kind) for s in got[3].spans] == [(5, 21, "phone"), (24, 35, "email")]
+    assert [(s.start, s.end, s.kind) for s in got[3].spans] == [(5, 21, "phone"), (25, 36, "email")]
     assert pii.sanitise(nothing).count() == 0
 
 
