@@ -24,7 +24,7 @@ from riskloom.llm.frames import Staging, ragged, text_batches
 from riskloom.sources.tables import read_table
 
 SPAN = 50
-SEED = 16
+SEED = 24
 ROOM = SPAN - SEED  # an anchor stands at one of ROOM + 1 places in a string
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, size=256, dtype=np.uint64)
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -130,9 +130,12 @@ def repeated_places(texts: DataFrame, staging: Staging) -> DataFrame:
                                              F.min("around").alias("low"), F.max("around").alias("high"))
     # Positions of one document only are done. So are those whose surroundings are all equal: they recur as a whole.
     seeds = staging.write(seeds.filter("first < last").select("seed", "first", (F.col("low") < F.col("high")).alias("mixed")), "seeds")
-    met = _runs(texts).drop("around").join(seeds, "seed").filter("mixed or first < doc")
-    lists = met.groupBy(key).agg(F.collect_list(F.when(~F.col("mixed"), F.col("run"))).alias("whole"),
-                                 F.collect_list(F.when(F.col("mixed"), F.col("run"))).alias("open"))
+    met = staging.write(_runs(texts).join(seeds, "seed").filter("mixed or first < doc").drop("seed"), "met")
+    # Next, runs are told apart by all their bytes. Only the first document of each kind stays open; the rest recur as a whole.
+    kinds = met.filter("mixed").groupBy("around").agg(F.min("doc").alias("earliest"))
+    met = met.join(kinds, "around", "left").withColumn("open", F.col("mixed") & (F.col("earliest") == F.col("doc")))
+    lists = met.groupBy(key).agg(F.collect_list(F.when(~F.col("open"), F.col("run"))).alias("whole"),
+                                 F.collect_list(F.when(F.col("open"), F.col("run"))).alias("open"))
     lists = staging.write(lists, "runs")
     strings = staging.write(_strings(texts.join(lists.filter(F.size("open") > 0).drop("whole"), key)), "strings")
     firsts = strings.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
@@ -166,7 +169,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col)).alias("version"))
     places = staging.write(repeated_places(texts.filter("doc is not null"), staging), "places")
-    staging.drop("seeds", "runs", "strings", "single")
+    staging.drop("seeds", "met", "runs", "strings", "single")
     rows = texts.join(places, ["doc", "version"], "left").select(F.col("doc").alias("id"), "text", "whole", "single")
     return rows.mapInPandas(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
 
