@@ -25,17 +25,21 @@ from riskloom.sources.tables import read_table
 
 SPAN = 50
 SEED = 24
+BATCH_CHARS = 300_000  # few enough for arrays over all positions to stay in the processor's cache
 ROOM = SPAN - SEED  # an anchor stands at one of ROOM + 1 places in a string
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, size=256, dtype=np.uint64)
+_WEIGHTS = {1: np.uint64(0xD6E8FEB86659FD93), 2: np.uint64(0xA0761D6478BD642F), 4: np.uint64(0xE7037ED1A0B428DB)}
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _refined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Names of the buckets that two buckets of neighbouring strings make together."""
-    mixed = (left * A) ^ (right + B)
+    mixed = left * A
+    mixed ^= right + B
     mixed ^= mixed >> np.uint64(32)
     mixed *= B
-    return mixed ^ (mixed >> np.uint64(29))
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def bucket_names(data: np.ndarray, length: int) -> np.ndarray:
@@ -43,28 +47,40 @@ def bucket_names(data: np.ndarray, length: int) -> np.ndarray:
     names, size = _BYTES[data], 1
     while size < length:
         step = min(size, length - size)
-        names = _refined(names[:-step], names[step:]) if len(names) > step else names[:0]
+        if len(names) <= step:
+            return names[:0]
+        if size < 8:  # names of up to eight bytes need no mixing: a sum with random weights tells them apart
+            longer = names[:-step] * _WEIGHTS[size]
+            longer += names[step:]
+            names = longer
+        else:
+            names = _refined(names[:-step], names[step:])
         size += step
     return names
 
 
+def longer_names(names: np.ndarray, size: int, places: np.ndarray, length: int) -> np.ndarray:
+    """Buckets by ``length`` bytes at some places only, refined by the ``size``-byte buckets of later offsets."""
+    found = names[places]
+    for offset in [*range(size, length - size, size), length - size]:
+        found = _refined(found, names[places + offset])
+    return found
+
+
 def anchors(seeds: np.ndarray) -> np.ndarray:
     """For each string of ``SPAN`` bytes, where its seed of smallest name stands (the leftmost, if equal)."""
-    n = len(seeds) - ROOM
-    if n <= 0:
+    if len(seeds) <= ROOM:
         return np.zeros(0, np.int64)
-    # The place takes the low bits, so one running minimum finds name and place; blocks of the window's width make it linear.
-    width = ROOM + 1
-    padded = -(-len(seeds) // width) * width
+    # The place takes the low bits, so that one minimum over a window finds name and place. Windows grow by doubling.
     low = np.uint64((1 << 28) - 1)
-    value = np.full(padded, 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-    value[:len(seeds)] = (seeds & ~low) | (np.arange(len(seeds), dtype=np.uint64) & low)
-    blocks = value.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    best = np.minimum(back[:n], ahead[ROOM:ROOM + n])
-    at = np.arange(n, dtype=np.int64)
-    return at + (((best & low).astype(np.int64) - at) & int(low))
+    at = np.arange(len(seeds), dtype=np.uint64)
+    best, width = (seeds & ~low) | (at & low), 1
+    while width <= ROOM:
+        step = min(width, ROOM + 1 - width)
+        best = np.minimum(best[:-step], best[step:])
+        width += step
+    at = at[:len(best)]
+    return (at + ((best - at) & low)).astype(np.int64)
 
 
 class Laid:
@@ -86,7 +102,7 @@ class Laid:
         first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1]))) if len(at) else place
         count = np.diff(np.append(first, len(at)))
         anchor, text, place = at[first], text[first], place[first]
-        around = bucket_names(self.data, SPAN + ROOM)[anchor - ROOM] if len(first) else np.zeros(0, np.uint64)
+        around = longer_names(seeds, SEED, anchor - ROOM, SPAN + ROOM)
         before = (anchor - self.start[text] - place).astype(np.uint64)
         around = _refined(around, before * np.uint64(64) + count.astype(np.uint64))
         return {"text": text, "place": place, "count": count, "seed": seeds[anchor].view(np.int64), "around": around.view(np.int64)}
@@ -95,7 +111,7 @@ class Laid:
 def _runs(docs: DataFrame) -> DataFrame:
     """``doc, version, run, seed, around`` for every anchor; ``run`` packs place and count."""
     def find(frames):
-        for frame in text_batches(frames):
+        for frame in text_batches(frames, limit=BATCH_CHARS):
             r = Laid(frame["text"]).runs()
             yield pd.DataFrame({"doc": frame["doc"].to_numpy()[r["text"]], "version": frame["version"].to_numpy()[r["text"]],
                                 "run": r["place"] * 64 + r["count"], "seed": r["seed"], "around": r["around"]})
@@ -111,14 +127,14 @@ def _unpacked_runs(runs) -> np.ndarray:
 def _strings(docs: DataFrame) -> DataFrame:
     """``doc, version, place, name`` of every string in the runs listed in ``open``."""
     def find(frames):
-        for frame in text_batches(frames):
+        for frame in text_batches(frames, limit=BATCH_CHARS):
             laid = Laid(frame["text"])
-            names = bucket_names(laid.data, SPAN)
+            seeds = bucket_names(laid.data, SEED)
             places = [_unpacked_runs(r) for r in frame["open"]]
             size = np.array([len(x) for x in places])
             place = np.concatenate(places)
             yield pd.DataFrame({"doc": np.repeat(frame["doc"].to_numpy(), size), "version": np.repeat(frame["version"].to_numpy(), size),
-                                "place": place, "name": names[np.repeat(laid.start, size) + place].view(np.int64)})
+                                "place": place, "name": longer_names(seeds, SEED, np.repeat(laid.start, size) + place, SPAN).view(np.int64)})
 
     return docs.mapInPandas(find, "doc long, version long, place long, name long")
 
@@ -153,7 +169,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     count as one document. Other columns are left out.
     """
     def cut(frames):
-        for frame in text_batches(frames):
+        for frame in text_batches(frames, limit=BATCH_CHARS):
             rows = []
             for doc, text, whole, single in zip(frame["id"], frame["text"].fillna(""), frame["whole"], frame["single"], strict=True):
                 raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
