@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import amount_tier, count_if, hour_of_day, tier_rank
-from riskloom.operators.ordering import sequence, tile_of
+from riskloom.operators.ordering import sequence, tile_of, value_ranks
+from riskloom.session import materialize
 
 NIGHT_LABEL = "Night (00:00-05:59)"
 DAY_LABEL = "Day   (06:00-23:59)"
@@ -115,20 +116,14 @@ def hourly_fraud_timeline(txns: DataFrame) -> DataFrame:
 def rule_baseline_flags(txns: DataFrame, top_share: float = 0.05) -> DataFrame:
     """The rule 'amount percent rank >= 0.95 and night' as a detector.
 
-    Percent rank is ``rows strictly below / (n - 1)``: a count per distinct
-    amount and a prefix sum over those counts, joined back by amount.
+    Percent rank, ``rows strictly below / (n - 1)``, grows with the amount, so
+    the rule comes down to one value: the lowest amount that reaches the rank.
     """
-    from riskloom.operators.ordering import value_ranks
-    from riskloom.session import join_lookup
-
-    from riskloom.session import materialize
-
     txns = materialize(txns.select("amount", "class", "time_seconds"), "rule_baseline")
     ranks = value_ranks(txns.select("amount"), "amount", F.floor(F.col("amount") / 10))
-    ranks = ranks.select("amount", F.when(F.col("n") <= 1, F.lit(0.0))
-                         .otherwise(F.col("n_below") / (F.col("n") - 1)).alias("_prank"))
-    flagged = join_lookup(txns.select("amount", "class", "time_seconds"), ranks, "amount")
-    is_flag = (F.col("_prank") >= 1 - top_share) & hour_of_day("time_seconds").between(0, 5)
+    high = ranks.filter((F.col("n") > 1) & (F.col("n_below") / (F.col("n") - 1) >= 1 - top_share))
+    flagged = txns.crossJoin(F.broadcast(high.agg(F.min("amount").alias("_cutoff"))))  # one row
+    is_flag = F.coalesce(F.col("amount") >= F.col("_cutoff"), F.lit(False)) & hour_of_day("time_seconds").between(0, 5)
     agg = flagged.agg(
         count_if(is_flag).alias("flagged_transactions"),
         F.sum(F.when(is_flag, F.col("class"))).cast("bigint").alias("fraud_caught"),
@@ -159,7 +154,6 @@ def fraud_burst_bins(txns: DataFrame, min_frauds: int = 2, top: int = 20) -> Dat
     return ranked.limit(top) if top is not None else ranked
 
 
-
 def card_risk_profile(txns: DataFrame) -> DataFrame:
     """Per card: volume, frauds, fraud rate, amounts, active hours of day and time span.
 

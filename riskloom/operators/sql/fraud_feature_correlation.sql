@@ -1,2043 +1,23 @@
-WITH valid AS (
-  SELECT DISTINCT ON (txn_id)
-    txn_id, card_id, "Time" AS time_seconds,
-    CAST(floor(("Time" % 86400) / 3600) AS INTEGER) AS hour_of_day,
-    CAST(floor("Time" / 86400) AS INTEGER) AS day,
-    "Amount" AS amount, CAST("Class" AS INTEGER) AS class,
-    CASE WHEN (CAST("V1" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V1" END AS v1, CASE WHEN (CAST("V2" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V2" END AS v2, CASE WHEN (CAST("V3" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V3" END AS v3, CASE WHEN (CAST("V4" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V4" END AS v4, CASE WHEN (CAST("V5" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V5" END AS v5, CASE WHEN (CAST("V6" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V6" END AS v6, CASE WHEN (CAST("V7" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V7" END AS v7, CASE WHEN (CAST("V8" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V8" END AS v8, CASE WHEN (CAST("V9" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V9" END AS v9, CASE WHEN (CAST("V10" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V10" END AS v10, CASE WHEN (CAST("V11" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V11" END AS v11, CASE WHEN (CAST("V12" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V12" END AS v12, CASE WHEN (CAST("V13" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V13" END AS v13, CASE WHEN (CAST("V14" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V14" END AS v14, CASE WHEN (CAST("V15" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V15" END AS v15, CASE WHEN (CAST("V16" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V16" END AS v16, CASE WHEN (CAST("V17" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V17" END AS v17, CASE WHEN (CAST("V18" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V18" END AS v18, CASE WHEN (CAST("V19" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V19" END AS v19, CASE WHEN (CAST("V20" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V20" END AS v20, CASE WHEN (CAST("V21" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V21" END AS v21, CASE WHEN (CAST("V22" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V22" END AS v22, CASE WHEN (CAST("V23" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V23" END AS v23, CASE WHEN (CAST("V24" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V24" END AS v24, CASE WHEN (CAST("V25" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V25" END AS v25, CASE WHEN (CAST("V26" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V26" END AS v26, CASE WHEN (CAST("V27" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V27" END AS v27, CASE WHEN (CAST("V28" AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE "V28" END AS v28
+WITH fraud AS (
+  SELECT DISTINCT ON (txn_id) txn_id, "Amount", COLUMNS('^V[0-9]+$')
   FROM card_txns
   WHERE "Time" IS NOT NULL AND NOT (CAST("Time" AS VARCHAR) IN ('nan', '-nan')) AND "Time" >= 0
     AND "Amount" IS NOT NULL AND NOT (CAST("Amount" AS VARCHAR) IN ('nan', '-nan')) AND "Amount" >= 0
-    AND "Class" IN (0, 1)
-),
-f AS (SELECT * FROM valid WHERE class = 1)
-SELECT 'V2' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v2 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v2) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v2 IS NOT NULL) > 0
-       THEN corr(v2, v1) END AS corr,
-  count(*) FILTER (WHERE v2 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V3' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v3 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v3) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v3 IS NOT NULL) > 0
-       THEN corr(v3, v1) END AS corr,
-  count(*) FILTER (WHERE v3 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V3' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v3 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v3) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v3 IS NOT NULL) > 0
-       THEN corr(v3, v2) END AS corr,
-  count(*) FILTER (WHERE v3 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V4' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v4 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v4) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v4 IS NOT NULL) > 0
-       THEN corr(v4, v1) END AS corr,
-  count(*) FILTER (WHERE v4 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V4' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v4 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v4) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v4 IS NOT NULL) > 0
-       THEN corr(v4, v2) END AS corr,
-  count(*) FILTER (WHERE v4 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V4' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v4 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v4) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v4 IS NOT NULL) > 0
-       THEN corr(v4, v3) END AS corr,
-  count(*) FILTER (WHERE v4 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V5' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v5 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v5) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v5 IS NOT NULL) > 0
-       THEN corr(v5, v1) END AS corr,
-  count(*) FILTER (WHERE v5 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V5' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v5 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v5) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v5 IS NOT NULL) > 0
-       THEN corr(v5, v2) END AS corr,
-  count(*) FILTER (WHERE v5 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V5' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v5 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v5) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v5 IS NOT NULL) > 0
-       THEN corr(v5, v3) END AS corr,
-  count(*) FILTER (WHERE v5 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V5' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v5 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v5) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v5 IS NOT NULL) > 0
-       THEN corr(v5, v4) END AS corr,
-  count(*) FILTER (WHERE v5 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V6' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v6 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v6) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v6 IS NOT NULL) > 0
-       THEN corr(v6, v1) END AS corr,
-  count(*) FILTER (WHERE v6 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V6' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v6 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v6) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v6 IS NOT NULL) > 0
-       THEN corr(v6, v2) END AS corr,
-  count(*) FILTER (WHERE v6 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V6' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v6 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v6) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v6 IS NOT NULL) > 0
-       THEN corr(v6, v3) END AS corr,
-  count(*) FILTER (WHERE v6 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V6' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v6 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v6) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v6 IS NOT NULL) > 0
-       THEN corr(v6, v4) END AS corr,
-  count(*) FILTER (WHERE v6 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V6' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v6 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v6) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v6 IS NOT NULL) > 0
-       THEN corr(v6, v5) END AS corr,
-  count(*) FILTER (WHERE v6 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v1) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v2) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v3) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v4) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v5) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V7' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v7 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v7) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v7 IS NOT NULL) > 0
-       THEN corr(v7, v6) END AS corr,
-  count(*) FILTER (WHERE v7 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v1) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v2) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v3) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v4) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v5) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v6) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V8' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v8 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v8) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v8 IS NOT NULL) > 0
-       THEN corr(v8, v7) END AS corr,
-  count(*) FILTER (WHERE v8 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v1) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v2) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v3) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v4) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v5) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v6) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v7) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V9' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v9 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v9) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v9 IS NOT NULL) > 0
-       THEN corr(v9, v8) END AS corr,
-  count(*) FILTER (WHERE v9 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v1) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v2) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v3) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v4) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v5) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v6) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v7) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v8) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V10' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v10 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v10) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v10 IS NOT NULL) > 0
-       THEN corr(v10, v9) END AS corr,
-  count(*) FILTER (WHERE v10 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v1) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v2) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v3) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v4) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v5) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v6) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v7) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v8) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v9) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V11' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v11 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v11) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v11 IS NOT NULL) > 0
-       THEN corr(v11, v10) END AS corr,
-  count(*) FILTER (WHERE v11 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v1) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v2) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v3) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v4) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v5) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v6) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v7) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v8) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v9) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v10) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V12' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v12 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v12) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v12 IS NOT NULL) > 0
-       THEN corr(v12, v11) END AS corr,
-  count(*) FILTER (WHERE v12 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v1) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v2) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v3) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v4) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v5) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v6) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v7) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v8) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v9) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v10) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v11) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V13' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v13 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v13) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v13 IS NOT NULL) > 0
-       THEN corr(v13, v12) END AS corr,
-  count(*) FILTER (WHERE v13 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v1) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v2) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v3) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v4) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v5) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v6) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v7) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v8) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v9) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v10) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v11) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v12) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V14' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v14 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v14) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v14 IS NOT NULL) > 0
-       THEN corr(v14, v13) END AS corr,
-  count(*) FILTER (WHERE v14 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v1) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v2) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v3) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v4) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v5) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v6) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v7) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v8) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v9) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v10) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v11) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v12) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v13) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V15' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v15 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v15) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v15 IS NOT NULL) > 0
-       THEN corr(v15, v14) END AS corr,
-  count(*) FILTER (WHERE v15 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v1) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v2) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v3) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v4) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v5) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v6) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v7) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v8) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v9) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v10) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v11) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v12) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v13) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v14) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V16' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v16 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v16) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v16 IS NOT NULL) > 0
-       THEN corr(v16, v15) END AS corr,
-  count(*) FILTER (WHERE v16 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v1) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v2) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v3) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v4) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v5) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v6) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v7) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v8) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v9) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v10) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v11) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v12) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v13) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v14) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v15) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V17' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v17 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v17) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v17 IS NOT NULL) > 0
-       THEN corr(v17, v16) END AS corr,
-  count(*) FILTER (WHERE v17 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v1) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v2) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v3) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v4) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v5) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v6) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v7) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v8) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v9) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v10) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v11) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v12) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v13) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v14) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v15) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v16) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V18' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v18 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v18) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v18 IS NOT NULL) > 0
-       THEN corr(v18, v17) END AS corr,
-  count(*) FILTER (WHERE v18 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v1) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v2) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v3) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v4) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v5) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v6) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v7) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v8) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v9) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v10) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v11) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v12) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v13) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v14) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v15) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v16) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v17) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V19' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v19 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v19) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v19 IS NOT NULL) > 0
-       THEN corr(v19, v18) END AS corr,
-  count(*) FILTER (WHERE v19 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v1) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v2) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v3) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v4) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v5) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v6) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v7) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v8) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v9) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v10) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v11) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v12) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v13) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v14) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v15) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v16) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v17) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v18) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V20' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v20 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v20) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v20 IS NOT NULL) > 0
-       THEN corr(v20, v19) END AS corr,
-  count(*) FILTER (WHERE v20 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v1) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v2) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v3) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v4) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v5) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v6) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v7) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v8) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v9) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v10) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v11) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v12) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v13) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v14) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v15) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v16) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v17) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v18) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v19) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V21' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v21 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v21) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v21 IS NOT NULL) > 0
-       THEN corr(v21, v20) END AS corr,
-  count(*) FILTER (WHERE v21 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v1) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v2) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v3) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v4) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v5) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v6) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v7) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v8) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v9) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v10) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v11) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v12) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v13) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v14) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v15) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v16) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v17) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v18) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v19) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v20) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V22' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v22 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v22) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v22 IS NOT NULL) > 0
-       THEN corr(v22, v21) END AS corr,
-  count(*) FILTER (WHERE v22 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v1) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v2) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v3) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v4) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v5) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v6) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v7) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v8) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v9) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v10) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v11) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v12) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v13) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v14) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v15) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v16) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v17) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v18) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v19) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v20) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v21) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V23' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v23 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v23) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v23 IS NOT NULL) > 0
-       THEN corr(v23, v22) END AS corr,
-  count(*) FILTER (WHERE v23 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v1) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v2) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v3) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v4) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v5) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v6) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v7) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v8) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v9) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v10) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v11) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v12) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v13) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v14) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v15) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v16) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v17) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v18) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v19) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v20) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v21) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v22) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V24' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v24 IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(v24) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE v24 IS NOT NULL) > 0
-       THEN corr(v24, v23) END AS corr,
-  count(*) FILTER (WHERE v24 IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v1) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v2) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v3) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v4) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v5) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v6) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v7) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v8) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v9) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v10) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v11) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v12) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v13) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v14) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v15) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v16) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v17) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v18) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v19) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v20) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v21) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v22) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v23) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V25' AS feature_a, 'V24' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v25 IS NOT NULL AND v24 IS NOT NULL) >= 2
-        AND var_pop(v25) FILTER (WHERE v24 IS NOT NULL) > 0 AND var_pop(v24) FILTER (WHERE v25 IS NOT NULL) > 0
-       THEN corr(v25, v24) END AS corr,
-  count(*) FILTER (WHERE v25 IS NOT NULL AND v24 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v1) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v2) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v3) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v4) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v5) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v6) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v7) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v8) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v9) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v10) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v11) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v12) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v13) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v14) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v15) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v16) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v17) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v18) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v19) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v20) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v21) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v22) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v23) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V24' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v24 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v24 IS NOT NULL) > 0 AND var_pop(v24) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v24) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v24 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V26' AS feature_a, 'V25' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v26 IS NOT NULL AND v25 IS NOT NULL) >= 2
-        AND var_pop(v26) FILTER (WHERE v25 IS NOT NULL) > 0 AND var_pop(v25) FILTER (WHERE v26 IS NOT NULL) > 0
-       THEN corr(v26, v25) END AS corr,
-  count(*) FILTER (WHERE v26 IS NOT NULL AND v25 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v1) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v2) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v3) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v4) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v5) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v6) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v7) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v8) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v9) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v10) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v11) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v12) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v13) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v14) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v15) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v16) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v17) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v18) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v19) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v20) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v21) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v22) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v23) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V24' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v24 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v24 IS NOT NULL) > 0 AND var_pop(v24) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v24) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v24 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V25' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v25 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v25 IS NOT NULL) > 0 AND var_pop(v25) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v25) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v25 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V27' AS feature_a, 'V26' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v27 IS NOT NULL AND v26 IS NOT NULL) >= 2
-        AND var_pop(v27) FILTER (WHERE v26 IS NOT NULL) > 0 AND var_pop(v26) FILTER (WHERE v27 IS NOT NULL) > 0
-       THEN corr(v27, v26) END AS corr,
-  count(*) FILTER (WHERE v27 IS NOT NULL AND v26 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v1) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v2) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v3) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v4) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v5) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v6) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v7) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v8) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v9) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v10) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v11) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v12) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v13) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v14) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v15) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v16) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v17) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v18) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v19) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v20) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v21) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v22) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v23) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V24' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v24 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v24 IS NOT NULL) > 0 AND var_pop(v24) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v24) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v24 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V25' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v25 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v25 IS NOT NULL) > 0 AND var_pop(v25) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v25) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v25 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V26' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v26 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v26 IS NOT NULL) > 0 AND var_pop(v26) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v26) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v26 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'V28' AS feature_a, 'V27' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE v28 IS NOT NULL AND v27 IS NOT NULL) >= 2
-        AND var_pop(v28) FILTER (WHERE v27 IS NOT NULL) > 0 AND var_pop(v27) FILTER (WHERE v28 IS NOT NULL) > 0
-       THEN corr(v28, v27) END AS corr,
-  count(*) FILTER (WHERE v28 IS NOT NULL AND v27 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V1' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v1 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v1 IS NOT NULL) > 0 AND var_pop(v1) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v1) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v1 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V2' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v2 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v2 IS NOT NULL) > 0 AND var_pop(v2) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v2) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v2 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V3' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v3 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v3 IS NOT NULL) > 0 AND var_pop(v3) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v3) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v3 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V4' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v4 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v4 IS NOT NULL) > 0 AND var_pop(v4) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v4) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v4 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V5' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v5 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v5 IS NOT NULL) > 0 AND var_pop(v5) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v5) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v5 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V6' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v6 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v6 IS NOT NULL) > 0 AND var_pop(v6) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v6) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v6 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V7' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v7 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v7 IS NOT NULL) > 0 AND var_pop(v7) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v7) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v7 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V8' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v8 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v8 IS NOT NULL) > 0 AND var_pop(v8) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v8) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v8 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V9' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v9 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v9 IS NOT NULL) > 0 AND var_pop(v9) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v9) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v9 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V10' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v10 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v10 IS NOT NULL) > 0 AND var_pop(v10) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v10) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v10 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V11' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v11 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v11 IS NOT NULL) > 0 AND var_pop(v11) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v11) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v11 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V12' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v12 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v12 IS NOT NULL) > 0 AND var_pop(v12) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v12) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v12 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V13' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v13 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v13 IS NOT NULL) > 0 AND var_pop(v13) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v13) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v13 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V14' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v14 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v14 IS NOT NULL) > 0 AND var_pop(v14) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v14) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v14 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V15' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v15 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v15 IS NOT NULL) > 0 AND var_pop(v15) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v15) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v15 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V16' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v16 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v16 IS NOT NULL) > 0 AND var_pop(v16) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v16) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v16 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V17' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v17 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v17 IS NOT NULL) > 0 AND var_pop(v17) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v17) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v17 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V18' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v18 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v18 IS NOT NULL) > 0 AND var_pop(v18) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v18) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v18 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V19' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v19 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v19 IS NOT NULL) > 0 AND var_pop(v19) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v19) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v19 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V20' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v20 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v20 IS NOT NULL) > 0 AND var_pop(v20) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v20) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v20 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V21' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v21 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v21 IS NOT NULL) > 0 AND var_pop(v21) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v21) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v21 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V22' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v22 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v22 IS NOT NULL) > 0 AND var_pop(v22) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v22) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v22 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V23' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v23 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v23 IS NOT NULL) > 0 AND var_pop(v23) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v23) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v23 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V24' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v24 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v24 IS NOT NULL) > 0 AND var_pop(v24) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v24) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v24 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V25' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v25 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v25 IS NOT NULL) > 0 AND var_pop(v25) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v25) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v25 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V26' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v26 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v26 IS NOT NULL) > 0 AND var_pop(v26) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v26) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v26 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V27' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v27 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v27 IS NOT NULL) > 0 AND var_pop(v27) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v27) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v27 IS NOT NULL) AS n_pairs FROM f
-UNION ALL SELECT 'Amount' AS feature_a, 'V28' AS feature_b,
-  CASE WHEN count(*) FILTER (WHERE amount IS NOT NULL AND v28 IS NOT NULL) >= 2
-        AND var_pop(amount) FILTER (WHERE v28 IS NOT NULL) > 0 AND var_pop(v28) FILTER (WHERE amount IS NOT NULL) > 0
-       THEN corr(amount, v28) END AS corr,
-  count(*) FILTER (WHERE amount IS NOT NULL AND v28 IS NOT NULL) AS n_pairs FROM f
+    AND "Class" = 1
+), tall AS (
+  SELECT txn_id, feature, value
+  FROM (UNPIVOT fraud ON COLUMNS(* EXCLUDE txn_id) INTO NAME feature VALUE value)
+  WHERE CAST(value AS VARCHAR) NOT IN ('nan', '-nan')
+), features AS (
+  SELECT i, CASE i WHEN 29 THEN 'Amount' ELSE 'V' || i END AS feature FROM range(1, 30) r(i)
+), pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b FROM features a JOIN features b ON a.i > b.i
+), sides AS (
+  SELECT x.feature AS feature_a, y.feature AS feature_b, x.value AS a, y.value AS b
+  FROM tall x JOIN tall y ON x.txn_id = y.txn_id
+)
+SELECT feature_a, feature_b,
+  CASE WHEN count(a) >= 2 AND min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS corr,
+  count(a) AS n_pairs
+FROM pairs LEFT JOIN sides USING (feature_a, feature_b)
+GROUP BY feature_a, feature_b

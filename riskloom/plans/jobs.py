@@ -494,9 +494,9 @@ def _stream_dirs(spark, name):
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_ingest_transactions(spark, data_dir, lateness_seconds: int = 25200):
+def stream_ingest_transactions(spark, data_dir):
     out, ckpt = _stream_dirs(spark, "ingest")
-    return sj.stream_ingest(spark, table_path(data_dir, CARD_TXNS), out, ckpt, lateness_seconds)
+    return sj.stream_ingest(spark, table_path(data_dir, CARD_TXNS), out, ckpt)
 
 
 def stream_card_hourly_activity(spark, data_dir, lateness_seconds: int = 25200):
@@ -535,7 +535,7 @@ def stream_score_transactions(spark, data_dir):
 
 def incremental_feature_refresh(spark, data_dir, home: str | None = None):
     """Velocity features maintained day batch by day batch with persisted carry-over."""
-    return refresh(spark, transactions(spark, data_dir), home or fresh_workspace(spark, "incremental"))
+    return refresh(spark, read_table(spark, data_dir, CARD_TXNS), home or fresh_workspace(spark, "incremental"))
 
 
 def end_to_end_refresh(spark, data_dir, run_dir: str | None = None):

@@ -49,8 +49,8 @@ def _land(folder, feed, k):
 
 def test_stream_ingest_survives_restart(spark, scratch):
     rows = _feed_rows()
-    # Late arrivals: the last chunk holds rows from three hours earlier.
-    rows = rows[:40] + rows[45:] + rows[40:45]
+    # Late arrivals: the last chunk also holds the first row, and another copy of the second, a day after a later row.
+    rows = rows[1:40] + [dict(rows[59], txn_id=2000, Time=90000.0)] + rows[40:] + [rows[0], rows[1]]
     folder, feed = _feed_folder(spark, scratch, rows, [20, 20, len(rows) - 40])
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     _land(folder, feed, 0)
@@ -92,3 +92,27 @@ def test_stream_bursts_equal_batch_bins(spark, scratch):
     got = sorted(tuple(r) for r in sj.stream_fraud_bursts(spark, feed, out, ckpt).collect())
     batch = patterns.fraud_burst_bins(valid_transactions(raw_rows(spark, rows)), 2, None)
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_later_runs_continue_from_the_snapshot(spark, scratch):
+    rows = _feed_rows()
+    folder, feed = _feed_folder(spark, scratch, rows, [20, 20, len(rows) - 40])
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for k in range(3):
+        _land(folder, feed, k)
+        got = sj.stream_card_hourly_activity(spark, feed, out, ckpt, files_per_batch=2)
+    txns = valid_transactions(raw_rows(spark, rows))
+    expected = txns.groupBy("card_id", (F.floor(F.col("time_seconds") / 3600) * 3600.0).alias("start")).agg(
+        F.count("*"), F.sum("amount"), F.sum("class"), F.max("amount"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert len(os.listdir(os.path.join(out, "snapshots"))) == 3
+
+
+def test_latest_scores_across_batches(spark, scratch):
+    # Scoring events made up for the test: transaction 1 is scored anew, and an event is sent twice.
+    schema = "txn_id long, score_time double, model_scores array<struct<model_label:string,fraud_prob:double>>"
+    feed = os.path.join(scratch, "scores")
+    for part in ([(1, 10.0, [("m", 0.2)]), (2, 20.0, [("m", 0.4)])], [(1, 30.0, [("m", 0.9)]), (2, 20.0, [("m", 0.4)])]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(feed)
+        got = sj.stream_latest_scores(spark, feed, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "m", 0.9, 30.0, 2), (2, "m", 0.4, 20.0, 1)]
