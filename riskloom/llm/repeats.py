@@ -148,13 +148,14 @@ def repeated_places(texts: DataFrame, staging: Staging) -> DataFrame:
     seeds = staging.write(seeds.filter("first < last").select("seed", "first", (F.col("low") < F.col("high")).alias("mixed")), "seeds")
     met = staging.write(_runs(texts).join(seeds, "seed").filter("mixed or first < doc").drop("seed"), "met")
     # Next, runs are told apart by all their bytes. Only the first document of each kind stays open; the rest recur as a whole.
-    kinds = met.filter("mixed").groupBy("around").agg(F.min("doc").alias("earliest"))
+    # (Stored, the small side leaves Spark free to split a passage that very many documents share over several tasks.)
+    kinds = staging.write(met.filter("mixed").groupBy("around").agg(F.min("doc").alias("earliest")), "kinds")
     met = met.join(kinds, "around", "left").withColumn("open", F.col("mixed") & (F.col("earliest") == F.col("doc")))
     lists = met.groupBy(key).agg(F.collect_list(F.when(~F.col("open"), F.col("run"))).alias("whole"),
                                  F.collect_list(F.when(F.col("open"), F.col("run"))).alias("open"))
     lists = staging.write(lists, "runs")
     strings = staging.write(_strings(texts.join(lists.filter(F.size("open") > 0).drop("whole"), key)), "strings")
-    firsts = strings.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    firsts = staging.write(strings.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last"), "firsts")
     single = strings.join(firsts, "name").filter("first < doc").groupBy(key).agg(F.collect_list("place").alias("single"))
     return lists.drop("open").join(staging.write(single, "single"), key, "left")
 
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col)).alias("version"))
     places = staging.write(repeated_places(texts.filter("doc is not null"), staging), "places")
-    staging.drop("seeds", "met", "runs", "strings", "single")
+    staging.drop("seeds", "met", "kinds", "runs", "strings", "firsts", "single")
     rows = texts.join(places, ["doc", "version"], "left").select(F.col("doc").alias("id"), "text", "whole", "single")
     return rows.mapInPandas(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
 
