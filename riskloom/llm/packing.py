@@ -94,8 +94,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS
 class BestFit:
     """Online best-fit with at most ``most`` open sequences."""
 
-    def __init__(self, size: int, most: int, first: int, step: int):
-        self.size, self.most, self.next, self.step = size, most, first, step
+    def __init__(self, size: int, most: int, first: int):
+        self.size, self.most, self.next = size, most, first
         self.open: list[list[int]] = [[] for _ in range(size + 1)]
         self.bits = self.count = 0
 
@@ -106,7 +106,7 @@ class BestFit:
             sequence = self._take(free)
         else:
             free, sequence = self.size, self.next
-            self.next += self.step
+            self.next += 1
         if left := free - length:
             self.open[left].append(sequence)
             self.bits |= 1 << left
@@ -137,13 +137,14 @@ def pack_pieces(pieces: DataFrame, packers: int, size: int = SEQUENCE_TOKENS, mo
         packer = None
         for frame in frames:
             if packer is None and len(frame):
-                packer = BestFit(size, most_open, int(frame["__packer"].iloc[0]), packers)
+                packer = BestFit(size, most_open, int(frame["__packer"].iloc[0]) << 33)
             placed = [packer.place(n) for n in frame["length"].tolist()]
             frame = frame.drop(columns="__packer")
             frame["sequence_id"], frame["offset"] = [p[0] for p in placed], [p[1] for p in placed]
             yield frame
 
-    dealt = pieces.repartitionByRange(packers, F.xxhash64("doc_id", "piece"), "doc_id", "piece")
+    # Dealt by hash: a range would be sampled first, and the pieces tokenised twice.
+    dealt = pieces.repartition(packers, "doc_id", "piece", "length")
     dealt = dealt.withColumn("__packer", F.spark_partition_id())
     return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInPandas(run, schema)
 

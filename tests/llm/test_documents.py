@@ -148,7 +148,7 @@ def test_packing_is_gapless_whole_and_tight(docs, rows, nothing):
 
 
 def test_few_open_sequences_still_hold_everything():
-    packer, used = packing.BestFit(10, 2, 0, 1), {}
+    packer, used = packing.BestFit(10, 2, 0), {}
     for n in [6, 6, 6, 4, 3, 1, 10, 9, 1]:
         sequence, offset = packer.place(n)
         assert used.get(sequence, 0) == offset and offset + n <= 10
