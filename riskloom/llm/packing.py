@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,10 @@ END_OF_TEXT = 2
 OPEN_SEQUENCES = 1 << 17
 PACKER_ROWS = 20_000
 BATCH_CHARS = 1_000_000
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 500_000
 
 _tokenizers: dict[str, Tokenizer] = {}
-_known: dict[str, dict[str, np.ndarray]] = {}  # ids of pieces met before, by tokenizer
+_known: dict[str, KnownPieces] = {}  # by tokenizer file
 
 
 def tokenizer(path: str) -> Tokenizer:
@@ -42,19 +43,53 @@ def tokenizer(path: str) -> Tokenizer:
     return _tokenizers[path]
 
 
+class KnownPieces:
+    """Token ids of the pieces met so far, end to end in one array."""
+
+    def __init__(self, path: str):
+        self.tokenizer = tokenizer(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = len(token)  # byte-level vocabularies write each byte as one character
+        self.numbers: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenise new pieces.
+
+        Pieces of one blank and what follows it stay separate when they are
+        joined, so they go through the tokenizer as one text, and the tokens'
+        lengths tell them apart again.
+        """
+        separate = [w[0] == " " and not w[-1].isspace() for w in words]
+        joined, alone = list(compress(words, separate)), [w for w, s in zip(words, separate, strict=True) if not s]
+        parts, sizes = [self.ids], [self.sizes]
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            word_ends = np.cumsum([len(w.encode()) for w in joined])
+            last = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
+            parts.append(ids)
+            sizes.append(np.diff(last, prepend=0))
+        if alone:
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+            parts.append(np.array([i for c in coded for i in c], dtype=np.uint32))
+            sizes.append(np.array([len(c) for c in coded], dtype=np.int64))
+        self.numbers.update(zip(joined + alone, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        self.ids, self.sizes = np.concatenate(parts), np.concatenate(sizes)
+
+
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     """Token ids of each text; pieces that recur are tokenised once and then remembered."""
-    split, known = split_pieces(texts), _known.setdefault(path, {})
-    if len(known) > KNOWN_PIECES:
-        known.clear()
-    new = [w for w in split.words if w not in known]
-    for word, found in zip(new, tokenizer(path).encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[word] = np.array(found.ids, dtype=np.uint32)
-    coded = [known[w] for w in split.words]
-    sizes = np.array([len(c) for c in coded], dtype=np.int64)
-    flat = np.concatenate(coded) if coded else np.zeros(0, np.uint32)
-    ids = flat[ragged((np.cumsum(sizes) - sizes)[split.order], sizes[split.order])]
-    ends = np.concatenate([[0], np.cumsum(sizes[split.order])])[np.cumsum(split.per_text)]
+    split = split_pieces(texts)
+    if path not in _known or len(_known[path].numbers) > KNOWN_PIECES:
+        _known[path] = KnownPieces(path)
+    known = _known[path]
+    known.learn([w for w in split.words if w not in known.numbers])
+    order = np.fromiter(map(known.numbers.__getitem__, split.words), np.int64, len(split.words))[split.order]
+    sizes = known.sizes[order]
+    ids = known.ids[ragged((np.cumsum(known.sizes) - known.sizes)[order], sizes)]
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(split.per_text)]
     return np.split(ids, ends[:-1]) if texts else []
 
 

@@ -15,6 +15,7 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 SPACE, LETTER, NUMBER, OTHER, BREAK, UNKNOWN = 0, 1, 2, 3, 4, 255
 # Code points with the Unicode property White_Space.
@@ -47,8 +48,9 @@ class Pieces:
 
 def split_pieces(texts: list[str]) -> Pieces:
     """Split every text; an empty text has no pieces."""
-    joined = np.concatenate([np.append(np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), np.uint32(0x110000))
-                             for t in texts]) if texts else np.zeros(0, np.uint32)
+    whole = "".join(t + "\0" for t in texts)  # one code point after each text, which the array marks as a break
+    joined = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).copy()
+    joined[np.cumsum([len(t) + 1 for t in texts], dtype=np.int64) - 1] = 0x110000
     n = len(joined)
     if n == 0:
         return Pieces([], np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -67,8 +69,7 @@ def split_pieces(texts: list[str]) -> Pieces:
     text_no = np.cumsum(kind == BREAK)[begins]
     begins, ends, text_no = begins[real], ends[real], text_no[real]
     order, first = _numbered(joined, begins, ends)
-    raw = joined.astype("<u4")
-    words = [raw[a:b].tobytes().decode("utf-32-le", "surrogatepass") for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
+    words = [whole[a:b] for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
     return Pieces(words, order, np.bincount(text_no, minlength=len(texts)))
 
 
@@ -106,7 +107,9 @@ def _numbered(joined: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple
             part = (sums[ends] - sums[begins]) * down[begins]
             key = (key ^ (part >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + part
             mixed = (mixed ^ (mixed >> np.uint64(17))) * np.uint64(0x94D049BB133111EB)
-    _, first, order = np.unique(key, return_index=True, return_inverse=True)
+    order, different = pd.factorize(key)
+    first = np.zeros(len(different), np.int64)
+    first[order[::-1]] = np.arange(len(order))[::-1]
     return order, first
 
 
