@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import (
-    approximate, evaluation, features, model_reports, patterns, profiling, training, views,
+    approximate, cases, drift, evaluation, features, model_reports, patterns, profiling, training, views,
 )
 from riskloom.operators.sampling import smote, undersample_majority as under
 from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
@@ -29,7 +29,7 @@ from riskloom.sources import csv_deliveries as cd
 from riskloom.sources import sinks
 from riskloom.sources.scores import DEFAULT_MODEL, run_order, scored_rows
 from riskloom.sources.sinks import publish_table
-from riskloom.sources.tables import CARD_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_path
+from riskloom.sources.tables import CARD_TXNS, LATER_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_path
 from riskloom.sources.transactions import (
     REQUIRED_RAW, ingest_summary, null_census, quarantine, require_columns, valid_transactions, validation_report,
 )
@@ -126,6 +126,12 @@ def class_aware_sample(spark, data_dir, n: int = 3000, seed: int = 42):
     return profiling.class_aware_sample(transactions(spark, data_dir), n, seed)
 
 
+def input_drift_report(spark, data_dir, bins: int = 10):
+    """How far each model input has shifted from the training period to the later one."""
+    later = valid_transactions(read_table(spark, data_dir, LATER_TXNS))
+    return drift.input_drift(transactions(spark, data_dir), later, bins)
+
+
 # ------------------------------------------------------------ analyst views
 
 def hourly_rate_alerts(spark, data_dir, alert_rate_pct: float = 0.3):
@@ -195,6 +201,11 @@ def score_gains_table(spark, data_dir, model: str = DEFAULT_MODEL):
     return model_reports.score_gains_table(scores(spark, data_dir, model))
 
 
+def review_cases_by_card(spark, data_dir, t: float = 0.46, gap_seconds: float = 3600):
+    """Each model's flagged transactions, bundled per card and spell of activity."""
+    return cases.review_cases(scores(spark, data_dir), t, gap_seconds)
+
+
 def catch_rate_report(spark, data_dir, model: str = DEFAULT_MODEL, t: float = 0.46):
     return model_reports.catch_rate_report(scores(spark, data_dir, model), t)
 

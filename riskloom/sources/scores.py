@@ -81,16 +81,16 @@ def scored_rows(valid: DataFrame, events: DataFrame, model: str | None = None) -
     """Valid transactions with a non-NULL current score.
 
     Columns: label, txn_id, class, amount, time_seconds, hour_of_day,
-    amount_bucket, is_night, s. With ``model`` only that label is kept.
+    amount_bucket, is_night, s, card_id. With ``model`` only that label is kept.
     """
     cur = (current_scores(events, model)
            .filter(F.col("fraud_prob").isNotNull())
            .select("txn_id", F.col("model_label").alias("label"), F.col("fraud_prob").alias("s")))
-    txns = valid.select("txn_id", "class", "amount", "time_seconds", "hour_of_day")
+    txns = valid.select("txn_id", "card_id", "class", "amount", "time_seconds", "hour_of_day")
     out = cur.join(txns, "txn_id")
     return out.select(
         "label", "txn_id", "class", "amount", "time_seconds", "hour_of_day",
         amount_tier("amount").alias("amount_bucket"),
         F.col("hour_of_day").between(0, 5).cast("int").alias("is_night"),
-        "s",
+        "s", "card_id",
     )

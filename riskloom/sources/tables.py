@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 CARD_TXNS = "card_txns"
+LATER_TXNS = "later_txns"
 SCORE_EVENTS = "score_events"
 TXN_CSV_LINES = "txn_csv_lines"
 WHATIF_REQUESTS = "whatif_requests"

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["card_txns", "score_events", "txn_csv_lines", "whatif_requests"]
+TABLES = ["card_txns", "later_txns", "score_events", "txn_csv_lines", "whatif_requests"]
 
 
 def duck(data_dir: str):
