@@ -3,9 +3,11 @@
 The nodes of the graph are small cells of vectors around pivots. NN-descent
 links each pivot with its nearest ones: starting from random links, Spark joins
 bring together neighbours of neighbours, and each pivot keeps the best, until
-little changes. A query walks greedily through this graph, always on from the
-best cell not yet expanded, and is compared with all vectors of the cells that
-it visits. Every vector is in the index; only the number of pivots is bounded.
+little changes. A query starts at the cells whose pivots suit it best and walks
+greedily through this graph, along links in both directions and always on from
+the best cell not yet expanded; where no link leads further, as between tight
+clusters, it goes on from the best cell not yet seen. It is compared with all
+vectors of the cells that it visits. Every vector is in the index; only the number of pivots is bounded.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ CELL = 16  # vectors in a cell, about, as long as MAX_PIVOTS allows
 MAX_PIVOTS = 4096
 LINKS = 24
 ROUNDS = 8
+STARTS = 8
 VISITED = 0.5  # share of the cells a query visits; vectors without clusters need as many for a recall of 0.9
 MIN_VISITED = 128
 BLOCK = 1024
@@ -47,8 +50,11 @@ def _pivots(rows: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def neighbour_graph(spark: SparkSession, pivots: np.ndarray, staging: Staging) -> np.ndarray:
-    """NN-descent: the nearest pivots of each pivot, found among neighbours of neighbours."""
+def neighbour_graph(spark: SparkSession, pivots: np.ndarray, staging: Staging) -> list[np.ndarray]:
+    """NN-descent: the pivots linked with each pivot, found among neighbours of neighbours.
+
+    Two pivots are linked if either is among the ``LINKS`` nearest of the other.
+    """
     shared = spark.sparkContext.broadcast(pivots)
 
     @F.pandas_udf("double")
@@ -69,26 +75,28 @@ def neighbour_graph(spark: SparkSession, pivots: np.ndarray, staging: Staging) -
         before = total
         ways = links.select("a", "b").union(links.select("b", "a")).distinct()
         pairs = ways.union(ways.toDF("m", "a").join(ways.toDF("m", "b"), "m").select("a", "b"))
-    table = links.toPandas()  # at most LINKS for each of MAX_PIVOTS
-    graph = np.full((n, LINKS), -1, dtype=np.int64)
-    place = table.groupby("a").cumcount()
-    graph[table["a"], place] = table["b"]
-    return graph
+    table = links.select("a", "b").toPandas().to_numpy(np.int64)  # at most LINKS for each of MAX_PIVOTS
+    both = np.unique(np.concatenate([table, table[:, ::-1]]), axis=0)
+    return np.split(both[:, 1], np.searchsorted(both[:, 0], np.arange(1, n)))
 
 
-def walk(query: np.ndarray, pivots: np.ndarray, graph: np.ndarray, count: int) -> np.ndarray:
-    """The cells that a greedy search visits, ``count`` of them or all that can be reached."""
+def walk(query: np.ndarray, pivots: np.ndarray, graph: list[np.ndarray], count: int) -> np.ndarray:
+    """The cells that a greedy search visits: ``count`` of them, or all if there are fewer."""
     score = pivots @ query
+    ranked, at = np.argsort(-score, kind="stable"), 0
     seen = np.zeros(len(pivots), dtype=bool)
-    starts = np.arange(0, len(pivots), max(1, len(pivots) // 8))
-    seen[starts] = True
-    heap, visited = [(-score[s], int(s)) for s in starts], []
+    seen[ranked[:STARTS]] = True
+    heap, visited = [(-score[s], s) for s in ranked[:STARTS].tolist()], []
     heapq.heapify(heap)
-    while heap and len(visited) < count:
+    while len(visited) < min(count, len(pivots)):
+        if not heap:
+            while seen[ranked[at]]:
+                at += 1
+            seen[ranked[at]] = True
+            heap.append((-score[ranked[at]], int(ranked[at])))
         _, cell = heapq.heappop(heap)
         visited.append(cell)
         new = graph[cell]
-        new = new[new >= 0]
         new = new[~seen[new]]
         seen[new] = True
         for c in new.tolist():

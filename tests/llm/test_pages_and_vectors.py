@@ -71,3 +71,16 @@ def test_recall_of_nearest_vectors(table, spark, sf001):
         hits += (own["score"] >= np.sort(score)[-20] - 1e-9).sum()
     assert hits / len(found) >= 0.9
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_recall_of_nearest_vectors_in_tight_clusters(spark):
+    rng = np.random.default_rng(8)
+    data = np.repeat(rng.normal(size=(40, 16)), 300, axis=0) + rng.normal(size=(12000, 16)) * 0.05
+    assert len(data) // neighbours.CELL > 5 * neighbours.MIN_VISITED
+    table = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")
+    found, hits = neighbours.nearest_vectors(table, table.filter("vec_id % 60 = 0"), k=10).toPandas(), 0
+    for query, own in found.groupby("query_id"):
+        score = data @ data[query]
+        score[query] = -np.inf
+        hits += (own["score"] >= np.sort(score)[-10] - 1e-9).sum()
+    assert len(found) == 2000 and hits / len(found) >= 0.9
