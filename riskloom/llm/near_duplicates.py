@@ -11,6 +11,9 @@ shares most regions with others (in a second pass, the one with most links), and
 all its documents are compared with it; copies of one original, which may be
 less alike among themselves, so find it.
 Candidates whose signatures agree are confirmed on the full shingle sets.
+Where a region larger than the neighbour window still holds documents of
+several groups, all its documents are compared with each other on their full
+sets, in blocks. So no pair that shares a region depends on its place in an order.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ DEPTH = 6
 MIN_DEPTH = 4
 NEIGHBOURS = 4
 BALLOTS = 4
+PART_DOCS = 2048  # documents of a region that are compared in one block with as many others
+PART_SHINGLES = 2_000_000
+COLUMNS = 2048
 SLACK = 0.19  # how far agreement of signatures may fall short of the similarity, about five standard deviations
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,12 +168,17 @@ def _alike(pairs: DataFrame, reps: DataFrame, similarity: int) -> DataFrame:
     return both.filter(agree("sa", "sb")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int, staging: Staging) -> DataFrame:
-    """Pairs whose full shingle sets are similar."""
-    def sets(frames):
+def _sets(texts: DataFrame, named: DataFrame, staging: Staging) -> DataFrame:
+    """``doc, found``: the full shingle sets of the named documents."""
+    def run(frames):
         for frame in text_batches(frames):
             yield pd.DataFrame({"doc": frame["doc"], "found": [shingles(t).tobytes() for t in frame["text"]]})
 
+    return staging.write(texts.join(named, "doc", "left_semi").mapInPandas(run, "doc long, found binary"), "sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int, staging: Staging) -> DataFrame:
+    """Pairs whose full shingle sets are similar."""
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(x: bytes, y: bytes) -> bool:
@@ -178,11 +189,69 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int, staging: Sta
         return pd.Series([test(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     named = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    found = staging.write(texts.join(named, "doc", "left_semi").mapInPandas(sets, "doc long, found binary"), "sets")
+    found = _sets(texts, named, staging)
     both = pairs.join(found.toDF("a", "fa"), "a").join(found.toDF("b", "fb"), "b")
     return both.filter(similar("fa", "fb")).select("a", "b")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share; counts of a set with itself are not filled in."""
+    n = len(sets)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    row, values = row[order], values[order]
+    _, column, size = np.unique(values, return_inverse=True, return_counts=True)
+    common = np.zeros((n, n), dtype=np.float32)
+    # Shingles in few sets are counted pair by pair, the others as products of 0/1 matrices.
+    few = (size[column] > 1) & (size[column] <= max(2, n // 16))
+    rare, held = row[few], column[few]
+    for k in range(1, int(size[held].max(initial=1))):
+        same = np.flatnonzero(held[k:] == held[:-k])
+        np.add.at(common, (rare[same], rare[same + k]), np.float32(1))
+    common += common.T
+    many = size[column] > max(2, n // 16)
+    row, column = row[many], np.unique(column[many], return_inverse=True)[1]
+    for a in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        first, last = np.searchsorted(column, [a, a + COLUMNS])
+        holds = np.zeros((n, COLUMNS), dtype=np.float32)
+        holds[row[first:last], column[first:last] - a] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _between_groups(shared: DataFrame, linked: DataFrame, reps: DataFrame, texts: DataFrame, similarity: int, staging: Staging) -> DataFrame:
+    """Pairs of groups that hold similar documents, from all pairs in regions that neighbours don't cover."""
+    heavy = shared.filter(F.col("size") > NEIGHBOURS + 1).select("tree", "region", "doc").join(reps.select("doc", "n_shingles"), "doc")
+    heavy = heavy.join(linked.toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    regions = heavy.groupBy("tree", "region").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("total"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("doc")).alias("h1"), F.bit_xor(F.xxhash64(F.lit(7), "doc")).alias("h2")).filter("low < high")
+    # Regions of several orders with the same documents are compared once.
+    regions = regions.groupBy("docs", "total", "h1", "h2").agg(F.min(F.struct("tree", "region")).alias("r"))
+    parts = F.ceil(F.greatest(F.col("docs") / PART_DOCS, F.col("total") / PART_SHINGLES)).cast("int")
+    regions = staging.write(regions.select("r.tree", "r.region", parts.alias("parts")), "regions")
+    part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
+    # Each two parts of a region meet in one block.
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
+    placed = heavy.join(regions, ["tree", "region"]).withColumn("part", part).withColumn("other", F.explode(others))
+    placed = staging.write(placed.select("tree", "region", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "doc", "component"), "placed")
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(f, dtype=np.uint64) for f in frame["found"]]
+        size, group, common = np.array([len(s) for s in sets]), frame["component"].to_numpy(), shared_counts(sets)
+        out = [np.zeros((0, 2), dtype=np.int64)]
+        for a in range(0, len(sets), 256):
+            own = common[a:a + 256].astype(np.int64)
+            near = (100 * own >= similarity * (size[a:a + 256, None] + size - own)) & (group[a:a + 256, None] < group)
+            x, y = np.nonzero(near)
+            out.append(np.unique(np.stack([group[a + x], group[y]], axis=1), axis=0))
+        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
+
+    found = _sets(texts, placed.select("doc").distinct(), staging)
+    return placed.join(found, "doc").groupBy("tree", "region", "p", "q").applyInPandas(compare, "a long, b long").distinct()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``doc, n_shingles, component`` for every id: the smallest id among the documents linked with it, over any number of links.
 
@@ -209,9 +278,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("weight"))
     more = _alike(_distinct(_with_centres(shared, degree, BALLOTS)).join(pairs, ["a", "b"], "left_anti"), reps, similarity)
     more = staging.write(_confirmed(staging.write(more, "more_pairs"), texts, similarity, staging), "more_links")
-    linked = components(links.union(more), staging)
+    linked = staging.write(components(links.union(more), staging), "groups")
+    merged = components(staging.write(_between_groups(shared, linked, reps, texts, similarity, staging), "group_links"), staging)
     named = classes.join(linked.toDF("doc", "component"), "doc", "left") \
-        .select("set1", "set2", F.coalesce("component", "doc").alias("component"))
+        .select("set1", "set2", F.coalesce("component", "doc").alias("group")) \
+        .join(merged.toDF("group", "component"), "group", "left").select("set1", "set2", F.coalesce("component", "group").alias("component"))
     return drawn.drop("signature").join(named, ["set1", "set2"], "left") \
         .select("doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc")).alias("component"))
 

@@ -93,6 +93,24 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing, spark):
     assert near_duplicates.similar_groups(nothing).count() == 0
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    # Any two texts share 180 of 214 shingles (84 %); the two of each of 20 pairs share 183 of 211 (87 %).
+    template = " ".join(f"common{k}" for k in range(184))
+    own = [[f"own{i}_{k}" for k in range(17)] for i in range(1500)]
+    for i in range(20):
+        own[i + 750][:3] = own[i][:3]
+    texts = spark.createDataFrame([(i, f"{template} {' '.join(w)}") for i, w in enumerate(own)], "doc_id long, text string")
+    got = {r.doc: r.component for r in near_duplicates.similar_groups(texts).collect()}
+    assert got == {i: i - 750 if 750 <= i < 770 else i for i in range(1500)}
+
+
+def test_shared_counts_equal_intersections():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.concatenate([np.arange(rng.integers(50)), rng.integers(100, 2000, 60)])).astype(np.uint64) for _ in range(80)]
+    got = near_duplicates.shared_counts(sets)
+    assert all(got[a, b] == len(np.intersect1d(sets[a], sets[b])) for a in range(80) for b in range(80) if a != b)
+
+
 def test_repeated_bytes_equal_a_scan(docs, rows, nothing):
     seen: dict[bytes, int] = {}
     got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
