@@ -1,16 +1,18 @@
 """Finding and removing personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern. The rest follows from the corpus: words that stand next to a found
-value are counted over all documents, once with that value and once in total.
+pattern. The rest follows from the corpus: for each word and found value, the
+different texts that hold both are counted, and those that hold the word.
 A word that nearly always comes with one and the same value reveals it even
 when the value itself is gone, so it is removed too where its disclosure
-(the share of its occurrences that stand beside the value) passes a threshold.
+(the share of its texts that hold the value) passes a threshold.
 All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SMALL_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-NEAR = 24  # characters on either side of a found value
 MIN_WORD = 4
-MIN_CONTEXTS = 5
+MIN_TEXTS = 2  # a word of a single text leads to no other
 DISCLOSURE = 0.8
 IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -91,45 +92,48 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORD_BREAK, -1), lambda w: F.char_length(w) >= MIN_WORD)
 
 
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """One row for each word beside a found value: ``value, term, context``."""
-    def beside(span: Column) -> Column:
-        first = F.greatest(span["start"] - NEAR, F.lit(0))
-        before = F.substring(F.col("body"), first + 1, span["start"] - first)
-        near = F.concat(before, F.lit(" "), F.substring(F.col("body"), span["end"] + 1, F.lit(NEAR)))
-        return F.struct(F.lower(span["value"]).alias("value"), _words(near).alias("terms"), F.xxhash64(near).alias("context"))
-
-    found = _found(rows).filter(F.size("base") > 0).select(F.explode(F.transform("base", beside)).alias("near"))
-    return found.select("near.value", "near.context", F.explode(F.array_distinct("near.terms")).alias("term"))
+def _texts_with_values(rows: DataFrame) -> DataFrame:
+    """Each different text with found values: ``b1, b2, values, terms``, the words being those outside the values."""
+    found = _found(rows).filter(F.size("base") > 0).withColumnRenamed("base", "spans")
+    values = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    terms = F.array_distinct(_words(_redacted(lambda span: F.lit(" "))))
+    return found.select(*_same_text(), values.alias("values"), terms.alias("terms")).dropDuplicates(["b1", "b2"])
 
 
 def _same_text() -> list[Column]:
     return [F.xxhash64("body").alias("b1"), F.xxhash64(F.lit(7), "body").alias("b2")]
 
 
-def revealing_terms(docs: DataFrame, staging: Staging, text_col: str = "text", min_contexts: int = MIN_CONTEXTS,
+def revealing_terms(docs: DataFrame, staging: Staging, text_col: str = "text", min_texts: int = MIN_TEXTS,
                     disclosure: float = DISCLOSURE) -> DataFrame:
     """The words to remove from each text: ``b1, b2`` (hashes of the text) and ``terms``.
 
-    A word counts as revealing if it stands beside one value in at least
-    ``min_contexts`` different surroundings, and those make up at least the
-    share ``disclosure`` of all its occurrences in the corpus.
+    A word counts as revealing if at least ``min_texts`` different texts hold
+    it together with one value, wherever they stand, and those make up at least
+    the share ``disclosure`` of all texts that hold the word.
     """
     rows = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("body"))
-    pairs = _neighbours(rows).groupBy("term", "value", "context").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs.groupBy("term", "value").agg(F.sum("n").alias("beside"), F.count(F.lit(1)).alias("contexts"))
-    close = pairs.filter(F.col("contexts") >= min_contexts).groupBy("term").agg(F.max("beside").alias("beside"))
+    private = staging.write(_texts_with_values(rows), "private_texts")
+    values = private.select("b1", "b2", F.explode("values").alias("value"))
+    often = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_texts)
+    values = staging.write(values.join(often, "value", "left_semi"), "repeated_values")
+    pairs = values.join(private, ["b1", "b2"]).select("value", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("term", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_texts)
+    held = private.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("held"))
+    # Texts without any value can only lower the share, so what fails among the others is out.
+    close = pairs.groupBy("term").agg(F.max("n").alias("together")).join(held, "term").filter(F.col("together") >= F.lit(disclosure) * F.col("held"))
     # Stored, so that Spark knows its size when it plans the join with the words of all documents.
     close = staging.write(close, "close_terms")
     words = rows.select(*_same_text(), F.explode(_words(F.col("body"))).alias("term")).join(close.select("term"), "term", "left_semi")
-    seen = staging.write(words.groupBy("b1", "b2", "term").agg(F.count(F.lit(1)).alias("n")), "seen_terms")
-    total = seen.groupBy("term").agg(F.sum("n").alias("n")).join(close, "term")
-    telling = staging.write(total.filter(F.col("beside") >= F.lit(disclosure) * F.col("n")).select("term"), "telling_terms")
+    seen = staging.write(words.distinct(), "seen_terms")
+    others = seen.join(private.select("b1", "b2"), ["b1", "b2"], "left_anti").groupBy("term").agg(F.count(F.lit(1)).alias("others"))
+    total = F.col("held") + F.coalesce("others", F.lit(0))
+    telling = staging.write(close.join(others, "term", "left").filter(F.col("together") >= F.lit(disclosure) * total).select("term"), "telling_terms")
     out = seen.join(telling, "term", "left_semi").groupBy("b1", "b2").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     return staging.write(out, "terms_by_text")
 
 
-def sanitise(docs: DataFrame, text_col: str = "text", min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text", min_texts: int = MIN_TEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """Replace personal data in whole texts by the name of its kind and drop the words that reveal it.
 
     Adds ``spans``, an array of (start, end, kind) over the old text in code
@@ -139,7 +143,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", min_contexts: int = MIN_CO
     treated alike. Input columns named like a result are replaced.
     """
     staging = Staging(docs.sparkSession, "personal_data")
-    terms = revealing_terms(docs, staging, text_col, min_contexts, disclosure)
+    terms = revealing_terms(docs, staging, text_col, min_texts, disclosure)
     rows = packed(docs, body=F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     rows = rows.select(ROW, "body", *_same_text()).join(terms, ["b1", "b2"], "left")
     rows = _found(rows.select(ROW, "body", "terms"))
@@ -155,12 +159,15 @@ def sanitise(docs: DataFrame, text_col: str = "text", min_contexts: int = MIN_CO
     return unpacked(rows.select(ROW, "body", spans.alias("spans")), docs.columns, **{text_col: _redacted(), "spans": F.col("spans")})
 
 
-def _redacted() -> Column:
+def _label(span: Column) -> Column:
+    return F.when(span["kind"] == "term", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+
+def _redacted(label: Callable[[Column], Column] = _label) -> Column:
     """``body`` with a label in place of each span."""
     def step(state: Column, span: Column) -> Column:
-        label = F.when(span["kind"] == "term", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
         gap = F.substring(F.col("body"), state["at"] + 1, span["start"] - state["at"])
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], F.array(gap, label))).otherwise(state["out"])
+        new = F.when(span["start"] >= state["at"], F.concat(state["out"], F.array(gap, label(span)))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
 
     def finish(state: Column) -> Column:

@@ -191,6 +191,14 @@ def test_words_that_reveal_a_value_go_everywhere(spark):
     assert got[0] == "word0  [EMAIL] number0" and got[8] == "only  here" and got[9] == texts[9]
 
 
+def test_words_that_reveal_a_value_from_afar_go_too(spark):
+    # Made-up reports: one name stands in the heading and the signature of the texts that hold one address.
+    body = "the usual sentences that every report holds, whoever may have written them"
+    texts = [f"Quixwell, part{k}\n{body}\nwrite to q.w@home.example\n{body}\nQuixwell" for k in range(3)] + [f"Nobody, part{k}\n{body}" for k in range(3)]
+    got = [r.text for r in pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got[0] == f", part0\n{body}\n to [EMAIL]\n{body}\n" and got[3:] == texts[3:]
+
+
 def test_languages_on_held_out_documents(spark, sf001, nothing):
     report = languages.language_report(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, n = report.filter("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
