@@ -27,8 +27,10 @@ def _like(new: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, such as those without any letters."""
+    """Drop documents in no language; if no document is labelled with one, only those without any letters."""
     model = languages.fit_languages(docs)
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return languages.identify(docs, model).filter(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
 
 

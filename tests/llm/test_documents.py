@@ -14,6 +14,7 @@ import tiktoken
 import tiktoken.load
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskloom.llm import bpe, languages, lines, near_duplicates, packing, pii, repeats
 
 SCHEMA = "doc_id long, text string, place int, ids string"  # the last two clash with working names
@@ -210,6 +211,11 @@ def test_languages_on_held_out_documents(spark, sf001, nothing):
     assert languages.fit_languages(nothing.withColumn("lang", F.lit("x"))).names == []
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_digest_of_lines_matches_python(spark, sf0001):
     row = lines.repeated_line_report(spark, sf0001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf0001}/documents.parquet").orderBy("doc_id").first().text
