@@ -9,7 +9,7 @@ together by that identifier, wherever in the archives they stand.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import Staging
@@ -22,7 +22,7 @@ BATCH_BYTES = 16_000_000
 
 
 def _record_id(kind: str, page: Column) -> Column:
-    """An identifier that depends on the page only, so a task that runs again writes the same one."""
+    """An identifier that depends on the page's row only, so a task that runs again writes the same one."""
     h = F.md5(F.concat(F.lit(f"{kind}:"), page))
     parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
@@ -40,20 +40,25 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of pages with one payload of at least ``MIN_SHARED`` bytes, that of
     largest id is stored and the others are revisits of it. A null page is an
-    empty payload. Rows of null id are told apart by address and payload.
+    empty payload. Every row gives a capture of its own, also where ids are null
+    or repeated.
     """
     body = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.regexp_replace(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"\s", "%20").alias("url"),
                         body.alias("body"), F.sha1(body).alias("digest"), F.octet_length(body).alias("size"))
+    # Numbering moves whole pages, so it is left out where no two rows are alike.
+    alike = rows.groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    number = F.lit(1) if alike.isEmpty() else F.row_number().over(Window.partitionBy("id", "digest").orderBy("url"))
+    rows = rows.withColumn("number", number)
     shared = rows.filter(F.col("size") >= MIN_SHARED).groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n"))
     rows = rows.join(shared.filter("n > 1").drop("n"), "digest", "left")
-    page = F.coalesce(F.col("id").cast("string"), F.concat_ws(" ", "url", "digest"))
+    page = F.concat_ws(" ", F.col("id").cast("string"), "digest", F.col("number").cast("string"))
     revisit = F.coalesce(F.col("holder") != F.coalesce("id", F.lit(-1)), F.lit(False))
     own, http = _record_id("response", page), F.lit("application/http")
     uri = {"WARC-Target-URI": F.col("url"), "WARC-Date": F.lit("1970-01-01T00:00:00Z")}
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END),
                       F.when(revisit, F.lit("")).otherwise(F.col("body")))
-    refers = F.when(revisit, _record_id("response", F.col("holder").cast("string")))
+    refers = F.when(revisit, _record_id("response", F.concat_ws(" ", F.col("holder").cast("string"), "digest", F.lit("1"))))
     profile = F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
     records = F.array(
         _record(F.lit("request"), {"WARC-Record-ID": _record_id("request", page), "WARC-Concurrent-To": own, **uri, "Content-Type": http},

@@ -23,6 +23,15 @@ def test_captures_come_back_whole(spark, scratch):
     assert again.answer.refers_to == holder.capture_id and again.answer.digest == "sha1:" + hashlib.sha1(big.encode()).hexdigest()
 
 
+def test_pages_of_one_id_are_captures_of_their_own(spark, scratch):
+    big = "page " * 300
+    pages = [(1, "u", "a"), (1, "u", "b"), (1, "u", "a"), (None, "v", "x"), (None, "v", "x"), (2, "u", big), (3, "u", big), (3, "u", big)]
+    warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), f"{scratch}/w")
+    got = warc.assemble_captures(warc.read_records(spark, f"{scratch}/w")).collect()
+    assert sorted(bytes(r.answer.payload).decode() for r in got) == sorted(["a", "a", "b", "x", "x", "", big, big])
+    assert next(r for r in got if r.answer.type == "revisit").answer.refers_to in {r.capture_id for r in got if bytes(r.answer.payload).decode() == big}
+
+
 def made_up_vectors() -> list[tuple]:
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 24))
