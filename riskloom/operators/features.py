@@ -72,6 +72,23 @@ def amount_features(txns: DataFrame, closed: str = "right") -> DataFrame:
     return out.withColumn("amount_bucket", amount_tier("amount", closed))
 
 
+def amount_features_against(txns: DataFrame, known: DataFrame, mean: float | None, deviation: float | None) -> DataFrame:
+    """Add amount_log, amount_zscore and amount_percentile relative to amounts seen before.
+
+    ``known`` holds ``amount`` and ``n_at``, the number of earlier rows with it,
+    ``mean`` and ``deviation`` theirs. A known amount gets the percentile that
+    it had among them, any other one its place between its neighbours.
+    """
+    total = known.agg(F.coalesce(F.sum("n_at"), F.lit(0)).alias("_n"))
+    new = txns.select("amount", F.lit(0).cast("long").alias("n_at"))
+    counts = known.select("amount", "n_at").unionByName(new).groupBy("amount").agg(F.sum("n_at").alias("n_at"))
+    below = prefix_sums(counts, "amount", ["n_at"], F.floor(F.col("amount") / 10), inclusive=False).crossJoin(F.broadcast(total))
+    place = F.least(F.lit(1.0), F.try_divide(F.col("n_at_cum") + (F.col("n_at") + 1) / 2.0, F.col("_n")))
+    z = (F.col("amount") - F.lit(mean)) / F.lit(deviation) if mean is not None and deviation else F.lit(None).cast("double")
+    return join_lookup(txns, below.select("amount", place.alias("amount_percentile")), "amount") \
+        .withColumns({"amount_log": F.log1p("amount"), "amount_zscore": z})
+
+
 def row_order_velocity(txns: DataFrame, frame_rows: int = ROWS_1H, day_rows: int = ROWS_24H) -> DataFrame:
     """Gap and trailing-row velocity per txn_id, in ``(time_seconds, txn_id)`` order.
 

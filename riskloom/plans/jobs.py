@@ -19,8 +19,7 @@ from riskloom.operators import (
 from riskloom.operators.sampling import smote, undersample_majority as under
 from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
 from riskloom.plans.modeling import (
-    FALLBACK_THRESHOLD, _train_stats, ensure_bundle, fit_run, inputs_path, load_bundle, metadata_frame, model_home,
-    prepare_inputs, run_experiments, score_all, score_test_split,
+    _train_stats, ensure_bundle, fit_run, metadata_frame, model_home, prepare_inputs, run_experiments, score_all, score_test_split,
 )
 from riskloom.plans.refresh import end_to_end_refresh as run_pipeline
 from riskloom.plans.refresh import incremental_feature_refresh as refresh
@@ -34,6 +33,7 @@ from riskloom.sources.transactions import (
     REQUIRED_RAW, ingest_summary, null_census, quarantine, require_columns, valid_transactions, validation_report,
 )
 from riskloom.streaming import jobs as sj
+from riskloom.streaming import scoring
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,15 +531,9 @@ def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7260):
 
 
 def stream_score_transactions(spark, data_dir):
-    """Score feature rows as they arrive with the saved best model."""
-    bundle = ensure_bundle(spark, data_dir)
-    _, meta = load_bundle(spark, bundle)
-    thr = meta.get("optimal_threshold")
-    prepare_inputs(spark, data_dir)
-    feed = inputs_path(spark, data_dir)
+    """Score captured transactions with the saved best model as they arrive."""
     out, ckpt = _stream_dirs(spark, "scoring")
-    return sj.stream_score(spark, feed, f"{bundle}/model", FALLBACK_THRESHOLD if thr is None else float(thr),
-                           out, ckpt)
+    return scoring.stream_score(spark, table_path(data_dir, CARD_TXNS), ensure_bundle(spark, data_dir), out, ckpt)
 
 
 # ------------------------------------------------------ refresh and pipeline

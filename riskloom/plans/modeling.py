@@ -153,14 +153,21 @@ def run_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sinks.write_csv(evaluation.threshold_sweep(scored, fn_cost, fp_cost), f"{out}/threshold_sweeps", ["label"])
     best = log.orderBy(F.desc_nulls_last("pr_auc"), run_order("label")).first()
     save_bundle(spark, models[best["label"]], f"{out}/best_model", best["label"], best["pr_auc"],
-                best["optimal_threshold"], fn_cost, fp_cost)
+                best["optimal_threshold"], fn_cost, fp_cost, inputs.select("amount"))
     return spark.read.option("header", True).schema(log.schema).csv(f"{out}/experiment_log")
 
 
 def save_bundle(spark: SparkSession, model: PipelineModel, path: str, label: str, pr_auc, threshold,
-                fn_cost: float, fp_cost: float) -> None:
-    """Save the pipeline model and one JSON metadata record next to it."""
+                fn_cost: float, fp_cost: float, amounts: DataFrame | None = None) -> None:
+    """Save the pipeline model and one JSON metadata record next to it.
+
+    ``amounts``, the transaction amounts behind the model's inputs, are kept
+    as counts; live scoring needs them to place amounts that arrive later.
+    """
     model.write().overwrite().save(f"{path}/model")
+    if amounts is not None:
+        sinks.write_parquet(amounts.groupBy("amount").agg(F.count(F.lit(1)).alias("n_at")), f"{path}/amounts")
+        sinks.write_json_record(amounts.agg(F.avg("amount").alias("mean"), F.stddev_samp("amount").alias("deviation")), f"{path}/amount_statistics")
     meta = spark.createDataFrame(
         [(label, float(pr_auc) if pr_auc is not None else None, training.MODEL_FEATURES, float(fn_cost),
           float(fp_cost), float(threshold) if threshold is not None else None)],
@@ -175,12 +182,18 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     return model, meta
 
 
+def load_known_amounts(spark: SparkSession, path: str) -> tuple[DataFrame, float | None, float | None]:
+    """The counted amounts of a bundle, their mean and sample deviation."""
+    stats = spark.read.schema("mean double, deviation double").json(f"{path}/amount_statistics").first()
+    return spark.read.parquet(f"{path}/amounts"), stats.mean, stats.deviation
+
+
 def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
     """Path of the saved best-model bundle, training the runs first if none is saved."""
     home = model_home(spark, data_dir)
     path = f"{home}/best_model"
     # The metadata is written last, so a bundle that has it is whole; an error in reading it is not hidden.
-    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+    if not all(path_exists(spark, f"{path}/{part}/_SUCCESS") for part in ("amounts", "metadata")):
         run_experiments(spark, data_dir, home)
     return path
 

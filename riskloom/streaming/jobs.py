@@ -1,4 +1,4 @@
-"""Streaming jobs: exactly-once ingest, event-time windows, latest scores, live scoring.
+"""Streaming jobs: exactly-once ingest, event-time windows and latest scores.
 
 Each job takes a feed folder, an output folder and a checkpoint folder (both
 below the shared checkpoint directory by default). Queries use the
@@ -149,22 +149,3 @@ def stream_latest_scores(spark: SparkSession, feed: str, out: str, checkpoint: s
     run_to_completion(q)
     cur = current_table(spark, f"{out}/changelog", f"{out}/snapshots", ["txn_id", "model_label"])
     return cur.select("txn_id", "model_label", "fraud_prob", "score_time", F.col("n_events").cast("bigint"))
-
-
-def stream_score(spark: SparkSession, feed: str, model_path: str, threshold: float, out: str,
-                 checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Score arriving feature rows with a saved pipeline model; append predictions."""
-    from pyspark.ml import PipelineModel
-
-    from riskloom.operators.training import score
-
-    model = PipelineModel.load(model_path)
-    rows = read_feed(spark, feed, files_per_batch)
-    preds = score(model, rows).select(
-        "txn_id", "split", "class", F.round("fraud_prob", 6).alias("fraud_prob"),
-        (F.col("fraud_prob") >= 0.5).cast("int").alias("pred_05"),
-        (F.col("fraud_prob") >= F.lit(float(threshold))).cast("int").alias("pred_optimal"))
-    q = (preds.writeStream.format("parquet").option("path", f"{out}/predictions")
-         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    run_to_completion(q)
-    return spark.read.parquet(f"{out}/predictions")
