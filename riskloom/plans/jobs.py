@@ -17,7 +17,7 @@ from riskloom.operators import (
     approximate, cases, drift, evaluation, features, model_reports, patterns, profiling, training, views,
 )
 from riskloom.operators.sampling import smote, undersample_majority as under
-from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
+from riskloom.operators.warehouse import number_transactions, typed_transactions, upsert_deliveries, verify_transactions
 from riskloom.plans.modeling import (
     _train_stats, ensure_bundle, fit_run, metadata_frame, model_home, prepare_inputs, run_experiments, score_all, score_test_split,
 )
@@ -30,7 +30,7 @@ from riskloom.sources.scores import DEFAULT_MODEL, run_order, scored_rows
 from riskloom.sources.sinks import publish_table
 from riskloom.sources.tables import CARD_TXNS, LATER_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_path
 from riskloom.sources.transactions import (
-    REQUIRED_RAW, ingest_summary, null_census, quarantine, require_columns, valid_transactions, validation_report,
+    REQUIRED_RAW, ingest_summary, null_census, quarantine, read_raw_csv, require_columns, valid_transactions, validation_report,
 )
 from riskloom.streaming import jobs as sj
 from riskloom.streaming import scoring
@@ -448,22 +448,32 @@ def validate_raw_transactions(spark, data_dir):
     return validation_report(read_table(spark, data_dir, CARD_TXNS))
 
 
-def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
-    """Validate raw captured rows, quarantine bad ones, write and publish the processed table."""
+def _ingest(raw, clean, out: str, table: str):
+    """Warn of nulls, quarantine invalid rows, publish what ``clean`` makes of the rest, and log its summary."""
     log = logging.getLogger("riskloom.ingest")
-    raw = read_table(spark, data_dir, CARD_TXNS)
-    require_columns(raw, REQUIRED_RAW, "card_txns")
     for r in null_census(raw).collect():
         log.warning("column %s holds %d null or NaN values", r["column"], r["nulls"])
-    out = output_dir or workspace(spark, "tables", table)
     sinks.write_parquet(quarantine(raw), f"{out}_quarantine")
-    stored = sinks.publish_table(valid_transactions(raw), out, table)
+    stored = sinks.publish_table(clean(raw), out, table)
     s = ingest_summary(stored).first()
     log.warning("ingested rows=%s frauds=%s fraud_pct=%s legit=%s min_amount=%s max_amount=%s",
                 s["rows"], s["frauds"], s["fraud_pct"], s["legit"], s["min_amount"], s["max_amount"])
     return stored
 
 
+def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
+    """Validate raw captured rows, quarantine bad ones, write and publish the processed table."""
+    raw = read_table(spark, data_dir, CARD_TXNS)
+    require_columns(raw, REQUIRED_RAW, "card_txns")
+    return _ingest(raw, valid_transactions, output_dir or workspace(spark, "tables", table), table)
+
+
+def ingest_unnumbered_csv(spark, csv_path: str, output_dir: str | None = None, table: str = "transactions_from_csv"):
+    """Read headered CSV files of transactions without ids, number the valid ones and publish them in place of the old table."""
+    raw = read_raw_csv(spark, csv_path).select(REQUIRED_RAW)
+    return _ingest(raw, number_transactions, output_dir or workspace(spark, "tables", table), table)
+
+
 def reload_transactions_table(spark, data_dir, output_dir: str | None = None, table: str = "transactions"):
     """Replace the typed warehouse table (ids restarting at 1) and verify it."""
     out = output_dir or workspace(spark, "tables", table)

@@ -36,7 +36,8 @@ def publish_table(df: DataFrame, path: str, table: str, partition_by: list[str]
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite").option("header", True)
+    """Write headered CSV; blanks around text values are part of them and stay."""
+    w = df.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

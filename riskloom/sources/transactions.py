@@ -8,8 +8,12 @@ keeps one row per ``txn_id`` (repeated rows of a ``txn_id`` are copies).
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions.columns import count_if, day_of_window, hour_of_day
 
@@ -44,19 +48,52 @@ RAW_TYPES = {"Time": "double", **{c: "double" for c in V_COLUMNS_RAW}, "Amount":
              "txn_id": "bigint", "card_id": "bigint"}
 
 
+def csv_headers(spark, path: str) -> dict[str, list[str]]:
+    """The column names of every CSV file at or below ``path``; only first lines are read, compressed files included."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    java = spark.sparkContext._jvm.java.io
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
+    root = hadoop.fs.Path(path)
+    fs, found = root.getFileSystem(conf), {}
+    for top in fs.globStatus(root) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().startswith(("_", ".")):
+                continue
+            stream, codec = fs.open(file), codecs.getCodec(file)
+            reader = java.BufferedReader(java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            line = reader.readLine()
+            reader.close()
+            if line is not None:
+                found[str(file)] = [name.strip() for name in next(csv.reader([line.removeprefix("\ufeff")]), [])]
+    return found
+
+
 def read_raw_csv(spark, path: str, required: list[str] = REQUIRED_RAW) -> DataFrame:
     """Read headered CSV file(s) and cast columns *by name* to the raw types.
 
-    Every column is read as text first (a supplied schema would bind by
-    position), missing required columns stop the read with all of them
-    named, and extra columns pass through untouched.
+    Every file is bound by its own header, so files may order their columns
+    differently. A file that lacks a required column stops the read with the
+    file and all missing columns named. Extra columns pass through as text,
+    null for files without them.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    df = df.toDF(*[c.strip() for c in df.columns])
-    require_columns(df, required, path)
-    cols = [F.col(f"`{c}`").try_cast(RAW_TYPES[c]).alias(c) if c in RAW_TYPES else F.col(f"`{c}`")
-            for c in df.columns]
-    return df.select(*cols)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in csv_headers(spark, path).items():
+        if missing := [c for c in required if c not in names]:
+            raise MissingColumnsError(missing, file)
+        layouts.setdefault(tuple(names), []).append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+
+    def scan(names: tuple[str, ...], files: list[str]) -> DataFrame:
+        # Of columns with equal names the first counts; it and unnamed ones only need a name to be skipped.
+        known = [bool(n) and n.lower() not in {x.lower() for x in names[:i]} for i, n in enumerate(names)]
+        schema = T.StructType([T.StructField(n if k else f"{n}__{i}", T.StringType()) for i, (n, k) in enumerate(zip(names, known, strict=True))])
+        rows = spark.read.schema(schema).option("header", True).csv(files)
+        return rows.select(*[F.col(f"`{n}`").try_cast(RAW_TYPES.get(n, "string")).alias(n) for n, k in zip(names, known, strict=True) if k])
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [scan(*layout) for layout in layouts.items()])
 
 
 def _missing(c: Column) -> Column:

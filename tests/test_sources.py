@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
 from riskloom.sources import csv_deliveries as cd
-from riskloom.sources.sinks import publish_table
-from riskloom.sources.transactions import MissingColumnsError, require_columns, valid_transactions, validation_report
+from riskloom.sources.sinks import publish_table, read_csv, write_csv
+from riskloom.sources.transactions import (
+    REQUIRED_RAW, MissingColumnsError, read_raw_csv, require_columns, valid_transactions, validation_report,
+)
 from tests.helpers import raw_rows
 
 HEADER = ",".join(["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class", "txn_id", "card_id"])
@@ -117,3 +119,46 @@ def test_csv_file_binds_by_name(spark, scratch):
         fh.write("Time,Amount\n1,2\n")
     with pytest.raises(MissingColumnsError):
         read_raw_csv(spark, f"{scratch}/bad.csv")
+
+
+def raw_line(time, amount, label, v1="0.1"):
+    return {"Time": str(time), **{f"V{i}": "0.5" for i in range(1, 29)}, "V1": v1, "Amount": str(amount), "Class": str(label)}
+
+
+def write_lines(path, names, rows, opener=open):
+    with opener(path, "wt") as f:
+        f.write("\n".join([",".join(names), *[",".join(r.get(n, "x") for n in names) for r in rows]]) + "\n")
+
+
+def test_csv_files_with_columns_in_different_order(spark, scratch):
+    # Made-up files: one in the usual order, one reversed, compressed and with columns that nobody asked for.
+    import gzip
+
+    write_lines(f"{scratch}/a.csv", REQUIRED_RAW, [raw_line(1.0, 20.5, 0), raw_line(3.0, 7.25, 1)])
+    write_lines(f"{scratch}/b.csv.gz", ["note", *REQUIRED_RAW[::-1], ""], [raw_line(2.0, 99.0, 0)], gzip.open)
+    got = read_raw_csv(spark, scratch)
+    assert sorted((r.Time, r.Amount, r.Class, r.V1, r.note) for r in got.collect()) == [
+        (1.0, 20.5, 0, 0.1, None), (2.0, 99.0, 0, 0.1, "x"), (3.0, 7.25, 1, 0.1, None)]
+    write_lines(f"{scratch}/c.csv", [c for c in REQUIRED_RAW if c not in ("V9", "Class")], [])
+    with pytest.raises(MissingColumnsError, match=r"c\.csv.*V9, Class"):
+        read_raw_csv(spark, scratch)
+
+
+def test_unnumbered_lines_get_numbers_by_content(spark, scratch):
+    from riskloom.plans.jobs import ingest_unnumbered_csv
+
+    # Made-up lines: equal ones stay apart, invalid ones go, and components that are missing or NaN come first.
+    rows = [raw_line(5.0, 1.0, 0), raw_line(5.0, 1.0, 0), raw_line(5.0, 1.0, 0, "NaN"), raw_line(5.0, 0.5, 1, ""), raw_line(0.0, 3.0, 0),
+            raw_line("", 3.0, 0), raw_line(90000.0, 3.0, 0), raw_line(1.0, -3.0, 0), raw_line(1.0, "NaN", 0), raw_line(1.0, 1.0, 2)]
+    write_lines(f"{scratch}/a.csv", REQUIRED_RAW, rows[:4])
+    write_lines(f"{scratch}/b.csv", REQUIRED_RAW[::-1], rows[4:])
+    got = ingest_unnumbered_csv(spark, f"{scratch}/*.csv", f"{scratch}/stored/t", "from_csv_test").orderBy("id").collect()
+    assert [(r.id, r.time_seconds, r.v1, r.amount, r.day) for r in got] == [
+        (1, 0.0, 0.1, 3.0, 0), (2, 5.0, None, 0.5, 0), (3, 5.0, None, 1.0, 0), (4, 5.0, 0.1, 1.0, 0), (5, 5.0, 0.1, 1.0, 0), (6, 90000.0, 0.1, 3.0, 1)]
+    broken = spark.read.parquet(f"{scratch}/stored/t_quarantine").groupBy("broken_rule").count().collect()
+    assert {r.broken_rule: r["count"] for r in broken} == {"time_missing": 1, "amount_negative": 1, "amount_missing": 1, "class_invalid": 1}
+
+
+def test_labels_keep_their_blanks_in_csv(spark, scratch):
+    write_csv(spark.createDataFrame([(" a ", 1), ("a", 2), ("b\t", 3)], "label string, n int").coalesce(1), f"{scratch}/t")
+    assert {r.label for r in read_csv(spark, f"{scratch}/t", "label string, n int").collect()} == {" a ", "a", "b\t"}
