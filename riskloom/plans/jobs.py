@@ -17,7 +17,7 @@ from riskloom.operators import (
     approximate, cases, drift, evaluation, features, model_reports, patterns, profiling, training, views,
 )
 from riskloom.operators.sampling import smote, undersample_majority as under
-from riskloom.operators.warehouse import number_transactions, typed_transactions, upsert_deliveries, verify_transactions
+from riskloom.operators.warehouse import latest_deliveries, number_transactions, typed_transactions, verify_transactions
 from riskloom.plans.modeling import (
     _train_stats, ensure_bundle, fit_run, metadata_frame, model_home, prepare_inputs, run_experiments, score_all, score_test_split,
 )
@@ -28,9 +28,9 @@ from riskloom.sources import csv_deliveries as cd
 from riskloom.sources import sinks
 from riskloom.sources.scores import DEFAULT_MODEL, run_order, scored_rows
 from riskloom.sources.sinks import publish_table
-from riskloom.sources.tables import CARD_TXNS, LATER_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_path
+from riskloom.sources.tables import CARD_TXNS, LATER_TXNS, SCORE_EVENTS, TXN_CSV_LINES, WHATIF_REQUESTS, read_table, table_identity, table_path
 from riskloom.sources.transactions import (
-    REQUIRED_RAW, ingest_summary, null_census, quarantine, read_raw_csv, require_columns, valid_transactions, validation_report,
+    PROCESSED_COLUMNS, REQUIRED_RAW, ingest_summary, null_census, quarantine, read_raw_csv, require_columns, valid_transactions, validation_report,
 )
 from riskloom.streaming import jobs as sj
 from riskloom.streaming import scoring
@@ -448,13 +448,23 @@ def validate_raw_transactions(spark, data_dir):
     return validation_report(read_table(spark, data_dir, CARD_TXNS))
 
 
-def _ingest(raw, clean, out: str, table: str):
+SOURCE_PROPERTY = "riskloom.source"
+
+
+def _stored_source(spark, table: str) -> str | None:
+    """The content of captured transactions that a processed table was made from."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return next((r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == SOURCE_PROPERTY), None)
+
+
+def _ingest(raw, clean, out: str, table: str, partition_by: list[str] | None = None):
     """Warn of nulls, quarantine invalid rows, publish what ``clean`` makes of the rest, and log its summary."""
     log = logging.getLogger("riskloom.ingest")
     for r in null_census(raw).collect():
         log.warning("column %s holds %d null or NaN values", r["column"], r["nulls"])
     sinks.write_parquet(quarantine(raw), f"{out}_quarantine")
-    stored = sinks.publish_table(clean(raw), out, table)
+    stored = sinks.publish_table(clean(raw), out, table, partition_by)
     s = ingest_summary(stored).first()
     log.warning("ingested rows=%s frauds=%s fraud_pct=%s legit=%s min_amount=%s max_amount=%s",
                 s["rows"], s["frauds"], s["fraud_pct"], s["legit"], s["min_amount"], s["max_amount"])
@@ -462,10 +472,13 @@ def _ingest(raw, clean, out: str, table: str):
 
 
 def ingest_raw_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
-    """Validate raw captured rows, quarantine bad ones, write and publish the processed table."""
+    """Validate raw captured rows, quarantine bad ones, write the processed table by day and publish it."""
+    source = table_identity(spark, data_dir, CARD_TXNS)
     raw = read_table(spark, data_dir, CARD_TXNS)
     require_columns(raw, REQUIRED_RAW, "card_txns")
-    return _ingest(raw, valid_transactions, output_dir or workspace(spark, "tables", table), table)
+    stored = _ingest(raw, valid_transactions, output_dir or workspace(spark, "tables", table), table, ["day"])
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+    return stored.select(PROCESSED_COLUMNS)
 
 
 def ingest_unnumbered_csv(spark, csv_path: str, output_dir: str | None = None, table: str = "transactions_from_csv"):
@@ -500,12 +513,17 @@ def csv_delivery_report(spark, data_dir):
     return cd.delivery_report(read_table(spark, data_dir, TXN_CSV_LINES))
 
 
-def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_merged"):
-    """Upsert accepted delivered lines into the processed table by txn_id and publish it."""
-    accepted = load_csv_deliveries(spark, data_dir)
-    merged = upsert_deliveries(transactions(spark, data_dir), accepted)
+def merge_delivered_transactions(spark, data_dir, output_dir: str | None = None, table: str = "transactions_processed"):
+    """Upsert accepted delivered lines into the processed table by txn_id, rewriting only the days that change.
+
+    The table is ingested first if it doesn't hold the present captured transactions.
+    """
     out = output_dir or workspace(spark, "tables", table)
-    return sinks.publish_table(merged, out, table)
+    if _stored_source(spark, table) != table_identity(spark, data_dir, CARD_TXNS):
+        ingest_raw_transactions(spark, data_dir, output_dir, table)
+    days = sinks.upsert_table(latest_deliveries(load_csv_deliveries(spark, data_dir)), out, table, "txn_id", "day")
+    logging.getLogger("riskloom.ingest").warning("deliveries changed days %s of %s", days, table)
+    return spark.table(table).select(PROCESSED_COLUMNS)
 
 
 # ----------------------------------------------------------------- streaming

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.warehouse import typed_transactions, upsert_deliveries, verify_transactions
 from riskloom.sources import csv_deliveries as cd
-from riskloom.sources.sinks import publish_table, read_csv, write_csv
+from riskloom.sources.sinks import publish_table, read_csv, upsert_table, write_csv
 from riskloom.sources.transactions import (
     REQUIRED_RAW, MissingColumnsError, read_raw_csv, require_columns, valid_transactions, validation_report,
 )
@@ -162,3 +162,35 @@ def test_unnumbered_lines_get_numbers_by_content(spark, scratch):
 def test_labels_keep_their_blanks_in_csv(spark, scratch):
     write_csv(spark.createDataFrame([(" a ", 1), ("a", 2), ("b\t", 3)], "label string, n int").coalesce(1), f"{scratch}/t")
     assert {r.label for r in read_csv(spark, f"{scratch}/t", "label string, n int").collect()} == {" a ", "a", "b\t"}
+
+
+def test_upserts_rewrite_only_the_days_that_change(spark, scratch):
+    rows = spark.createDataFrame([(i, i // 3, float(i), None) for i in range(12)], "id long, day int, amount double, note string")
+    publish_table(rows, f"{scratch}/t", "upserted_by_day", ["day"])
+
+    def files():
+        return {r[0] for r in spark.table("upserted_by_day").select(F.input_file_name()).distinct().collect()}
+
+    before = files()
+    # Row 4 gets another amount, row 9 moves to day 1, row 20 opens a new day, row 0 comes again as it is.
+    new = spark.createDataFrame([(4, 1, 99.0, "new"), (9, 1, 9.0, None), (20, 8, 1.0, None), (0, 0, 0.0, None)], rows.schema)
+    assert upsert_table(new, f"{scratch}/t", "upserted_by_day", "id", "day") == [1, 3, 8]
+    want = {r.id: tuple(r) for r in rows.collect()} | {r.id: tuple(r) for r in new.collect()}
+    assert {r.id: (r.id, r.day, r.amount, r.note) for r in spark.table("upserted_by_day").collect()} == want
+    assert {f for f in before if "day=0" in f or "day=2" in f} < files() and not {f for f in before if "day=1" in f} & files()
+    stored = files()
+    assert upsert_table(new, f"{scratch}/t", "upserted_by_day", "id", "day") == [] and files() == stored
+    # A day that loses all its rows goes.
+    assert upsert_table(new.filter("id = 20").withColumn("day", F.lit(0)), f"{scratch}/t", "upserted_by_day", "id", "day") == [0, 8]
+    assert spark.table("upserted_by_day").filter("day = 8").count() == 0 and spark.table("upserted_by_day").count() == 13
+
+
+def test_deliveries_reach_the_processed_table(spark, sf0001):
+    from riskloom.plans import jobs
+
+    merged = jobs.merge_delivered_transactions(spark, sf0001)
+    n, delivered = merged.count(), {r.txn_id: r.amount for r in jobs.latest_deliveries(jobs.load_csv_deliveries(spark, sf0001)).collect()}
+    stored = {r.txn_id: r.amount for r in spark.table("transactions_processed").collect()}
+    assert len(stored) == n and delivered and all(stored[k] == v for k, v in delivered.items())
+    again = jobs.merge_delivered_transactions(spark, sf0001)
+    assert again.count() == n and again.exceptAll(merged).count() == 0

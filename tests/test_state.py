@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.model_reports import ten_point_threshold_sweep
 from riskloom.operators.profiling import fraud_feature_correlation
-from riskloom.operators.sampling import _exact_neighbours
+from riskloom.operators.nearest import nearest_rows
 from riskloom.plans import jobs
 from riskloom.sources import csv_deliveries
 from riskloom.sources.sinks import publish_table
@@ -53,9 +53,9 @@ def test_ids_of_delivered_lines_keep_all_digits(spark):
 
 @pytest.mark.parametrize("block", [7, 2048])
 def test_nearest_minority_rows_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr("riskloom.operators.sampling.BLOCK_ROWS", block)
+    monkeypatch.setattr("riskloom.operators.nearest.RING_ROWS", block)
     data = np.random.default_rng(1).normal(size=(40, 3))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "idx long, features array<double>")
-    got = {r.idx: r.near for r in _exact_neighbours(rows, 5).groupBy("idx").agg(F.sort_array(F.collect_list("nb_idx")).alias("near")).collect()}
+    got = {r.idx: r.near for r in nearest_rows(rows, 5).groupBy("idx").agg(F.sort_array(F.collect_list("nb_idx")).alias("near")).collect()}
     far = ((data[:, None] - data[None]) ** 2).sum(axis=2) + np.diag([np.inf] * 40)
     assert got == {i: sorted(np.argsort(far[i])[:5].tolist()) for i in range(40)}
