@@ -52,12 +52,6 @@ def split_summary(split: DataFrame) -> DataFrame:
     return out.orderBy(F.col("split") != "train")
 
 
-def model_inputs(split: DataFrame) -> DataFrame:
-    """The 39 model inputs as doubles with NULLs filled by 0, plus txn_id, split, class."""
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES]
-    return split.select("txn_id", "split", "class", *cols)
-
-
 def feature_vectors(inputs: DataFrame) -> DataFrame:
     """txn_id, split, label and the 39 inputs as ``array<double>`` in model order."""
     return inputs.select("txn_id", "split", F.col("class").alias("label"),
@@ -134,12 +128,18 @@ def forest_pipeline(num_trees: int = 200, max_depth: int = 30, seed: int = 42) -
     return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="vec"), rf])
 
 
-def boosted_pipeline(rounds: int = 300, step: float = 0.05, max_depth: int = 6, seed: int = 42) -> Pipeline:
-    """Gradient-boosted trees with positive-class weighting, no early stopping."""
+def boosted_pipeline(rounds: int = 300, step: float = 0.05, max_depth: int = 6, seed: int = 42, validation_col: str | None = None) -> Pipeline:
+    """Gradient-boosted trees with positive-class weighting.
+
+    With ``validation_col``, rows where it is true are not fitted; trees are
+    added until the loss on them falls by less than a hundredth.
+    """
     # Node-id caching pays off for deep trees; at depth 6 re-walking the
     # tree is cheaper than maintaining the cached ids every round.
     gbt = GBTClassifier(featuresCol="vec", labelCol="class", weightCol="w", maxIter=rounds, stepSize=step,
                         maxDepth=max_depth, seed=seed, cacheNodeIds=False, checkpointInterval=10)
+    if validation_col:
+        gbt = gbt.setValidationIndicatorCol(validation_col)
     return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="vec"), gbt])
 
 
@@ -159,9 +159,3 @@ def fit_scaled_inputs(train: DataFrame, stats_rows: list) -> DataFrame:
 def rows_from_arrays(arr: DataFrame) -> DataFrame:
     """Back from ``features`` arrays to the 39 named input columns."""
     return arr.select("*", *[F.col("features")[i].alias(c) for i, c in enumerate(MODEL_FEATURES)])
-
-
-def identity_scaling_rows() -> list:
-    """Scaling statistics that leave already standardised inputs unchanged."""
-    return [{"feature": c, "mean": 0.0, "std": 1.0} for c in MODEL_FEATURES]
-

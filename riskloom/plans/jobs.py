@@ -21,6 +21,7 @@ from riskloom.operators.warehouse import latest_deliveries, number_transactions,
 from riskloom.plans.modeling import (
     _train_stats, ensure_bundle, fit_run, metadata_frame, model_home, prepare_inputs, run_experiments, score_all, score_test_split,
 )
+from riskloom.plans import retraining
 from riskloom.plans.refresh import end_to_end_refresh as run_pipeline
 from riskloom.plans.refresh import incremental_feature_refresh as refresh
 from riskloom.session import fresh_workspace, workspace
@@ -442,6 +443,17 @@ def score_transactions_batch(spark, data_dir, table: str = "model_predictions"):
                 "split", "fraud_prob", "pred_05", "pred_optimal")
 
 
+def retrain_on_later_period(spark, data_dir, out_dir: str | None = None):
+    """How the saved best model and a retrained one do on a later labelled period; the better one is saved anew."""
+    later = valid_transactions(read_table(spark, data_dir, LATER_TXNS))
+    return retraining.retrain(transactions(spark, data_dir), later, ensure_bundle(spark, data_dir), out_dir or fresh_workspace(spark, "retrained"))
+
+
+def tune_boosted_trees(spark, data_dir, depths: tuple[int, ...] = retraining.DEPTHS, out_dir: str | None = None):
+    """Validation precision of the boosted model by tree depth, and the test precision of the best one."""
+    return retraining.tune_boosted(_inputs(spark, data_dir), out_dir or fresh_workspace(spark, "tuned_trees"), depths)
+
+
 # ------------------------------------------------ ingest, deliveries, reload
 
 def validate_raw_transactions(spark, data_dir):

@@ -60,7 +60,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
     the data folder's transactions; its inputs are then not cached.
     """
     if features is not None:
-        return _inputs_from(training.chronological_split(features, fraction))
+        return inputs_of(training.chronological_split(features, fraction))
     path = inputs_path(spark, data_dir, fraction)
     if path_exists(spark, path):
         return spark.read.parquet(path)
@@ -68,7 +68,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
 
     txns = materialize(valid_transactions(read_table(spark, data_dir, CARD_TXNS)), "model_input_rows")
     feats = build_features(txns, with_position=True)
-    out = _inputs_from(training.chronological_split(feats, fraction, n=txns.count()))
+    out = inputs_of(training.chronological_split(feats, fraction, n=txns.count()))
     tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
     sinks.write_parquet(out, tmp)
     # Publish by rename so a reader never sees a half-written folder.
@@ -81,7 +81,8 @@ def prepare_inputs(spark: SparkSession, data_dir: str, fraction: float = trainin
     return spark.read.parquet(path)
 
 
-def _inputs_from(split: DataFrame) -> DataFrame:
+def inputs_of(split: DataFrame) -> DataFrame:
+    """The filled model inputs of a feature table with ``split``, beside the columns that reports need."""
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in training.MODEL_FEATURES]
     return split.select("txn_id", "split", "class", "time_seconds", "hour_of_day", "amount", "amount_bucket",
                         F.col("is_night").alias("is_night_flag"), *cols)
