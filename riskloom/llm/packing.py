@@ -28,8 +28,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 OPEN_SEQUENCES = 1 << 17
 PACKER_ROWS = 20_000
-BATCH_CHARS = 1_000_000
-KNOWN_PIECES = 500_000
+BATCH_CHARS = 300_000
+KNOWN_PIECES = 300_000
 
 _tokenizers: dict[str, Tokenizer] = {}
 _known: dict[str, KnownPieces] = {}  # by tokenizer file
@@ -82,7 +82,9 @@ class KnownPieces:
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     """Token ids of each text; pieces that recur are tokenised once and then remembered."""
     split = split_pieces(texts)
-    if path not in _known or len(_known[path].numbers) > KNOWN_PIECES:
+    if path in _known and len(_known[path].numbers) > KNOWN_PIECES:
+        del _known[path]  # before the new one is built, so that only one takes memory
+    if path not in _known:
         _known[path] = KnownPieces(path)
     known = _known[path]
     known.learn([w for w in split.words if w not in known.numbers])

@@ -2,10 +2,13 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern. The rest follows from the corpus: for each word and found value, the
-different texts that hold both are counted, and those that hold the word.
+different texts that hold both are counted, and those that hold either.
 A word that nearly always comes with one and the same value reveals it even
 when the value itself is gone, so it is removed too where its disclosure
-(the share of its texts that hold the value) passes a threshold.
+(the share of its texts that hold the value) passes a threshold. That share
+must be more than chance: a value that all texts hold is revealed by none of
+their words. And the word must belong to the value, not just to some of the
+many texts that hold it, so a site's common address leaves its texts alone.
 All steps are DataFrame expressions.
 """
 
@@ -33,6 +36,7 @@ SMALL_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MIN_WORD = 4
 MIN_TEXTS = 2  # a word of a single text leads to no other
 DISCLOSURE = 0.8
+BELONGING = 0.5  # share of a value's texts that must hold a word which reveals it
 IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -105,30 +109,36 @@ def _same_text() -> list[Column]:
 
 
 def revealing_terms(docs: DataFrame, staging: Staging, text_col: str = "text", min_texts: int = MIN_TEXTS,
-                    disclosure: float = DISCLOSURE) -> DataFrame:
+                    disclosure: float = DISCLOSURE, belonging: float = BELONGING) -> DataFrame:
     """The words to remove from each text: ``b1, b2`` (hashes of the text) and ``terms``.
 
     A word counts as revealing if at least ``min_texts`` different texts hold
     it together with one value, wherever they stand, and those make up at least
-    the share ``disclosure`` of all texts that hold the word.
+    the share ``disclosure`` of all texts that hold the word and ``belonging``
+    of those that hold the value. The first share must also be larger than the
+    value's share of all texts.
     """
     rows = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("body"))
     private = staging.write(_texts_with_values(rows), "private_texts")
     values = private.select("b1", "b2", F.explode("values").alias("value"))
-    often = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_texts)
-    values = staging.write(values.join(often, "value", "left_semi"), "repeated_values")
-    pairs = values.join(private, ["b1", "b2"]).select("value", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("term", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_texts)
+    often = values.groupBy("value").agg(F.count(F.lit(1)).alias("of_value")).filter(F.col("of_value") >= min_texts)
+    values = staging.write(values.join(often, "value"), "repeated_values")
+    pairs = values.join(private, ["b1", "b2"]).select("value", "of_value", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("term", "value", "of_value").agg(F.count(F.lit(1)).alias("together")).filter(
+        (F.col("together") >= min_texts) & (F.col("together") >= F.lit(belonging) * F.col("of_value")))
     held = private.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("held"))
     # Texts without any value can only lower the share, so what fails among the others is out.
-    close = pairs.groupBy("term").agg(F.max("n").alias("together")).join(held, "term").filter(F.col("together") >= F.lit(disclosure) * F.col("held"))
+    close = pairs.select("term", "together", "of_value").distinct().join(held, "term").filter(F.col("together") >= F.lit(disclosure) * F.col("held"))
     # Stored, so that Spark knows its size when it plans the join with the words of all documents.
     close = staging.write(close, "close_terms")
-    words = rows.select(*_same_text(), F.explode(_words(F.col("body"))).alias("term")).join(close.select("term"), "term", "left_semi")
+    words = rows.select(*_same_text(), F.explode(_words(F.col("body"))).alias("term")).join(close.select("term").distinct(), "term", "left_semi")
     seen = staging.write(words.distinct(), "seen_terms")
     others = seen.join(private.select("b1", "b2"), ["b1", "b2"], "left_anti").groupBy("term").agg(F.count(F.lit(1)).alias("others"))
+    texts = rows.select(*_same_text()).distinct().count()
     total = F.col("held") + F.coalesce("others", F.lit(0))
-    telling = staging.write(close.join(others, "term", "left").filter(F.col("together") >= F.lit(disclosure) * total).select("term"), "telling_terms")
+    telling = close.join(others, "term", "left").filter(
+        (F.col("together") >= F.lit(disclosure) * total) & (F.col("together") / total > F.col("of_value") / F.lit(texts)))
+    telling = staging.write(telling.select("term").distinct(), "telling_terms")
     out = seen.join(telling, "term", "left_semi").groupBy("b1", "b2").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     return staging.write(out, "terms_by_text")
 

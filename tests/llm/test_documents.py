@@ -200,6 +200,40 @@ def test_words_that_reveal_a_value_from_afar_go_too(spark):
     assert got[0] == f", part0\n{body}\n to [EMAIL]\n{body}\n" and got[3:] == texts[3:]
 
 
+def test_an_address_that_all_texts_share_reveals_nothing(spark):
+    # Made-up pages of one site with its contact address at the foot, alone and among pages of other sites.
+    subjects = ["river", "mountain", "forest", "harbour", "castle", "garden"]
+    site = [f"the {subjects[k % 6]} guide tells about walk{k % 4}\nhelp@site.example" for k in range(12)]
+    for texts in (site, site + [f"other page number{k} about cooking" for k in range(40)]):
+        got = [r.text for r in pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+        assert all(subjects[k % 6] in got[k] and f"walk{k % 4}" in got[k] and "[EMAIL]" in got[k] for k in range(12))
+    assert [r.text for r in pii.sanitise(spark.createDataFrame(list(enumerate(site)), "doc_id long, text string")).orderBy("doc_id").collect()] == [
+        t.replace("help@site.example", "[EMAIL]") for t in site]
+
+
+def test_revealing_words_equal_counting_all_pairs(spark):
+    # Made-up texts of few words and addresses, some of them twice.
+    rng = random.Random(6)
+    words, values = [f"word{c}" for c in "abcdefghijkl"], ["a@x.example", "b@x.example", "c@x.example"]
+    texts = []
+    for _ in range(150):
+        own = rng.sample(values, rng.choice([0, 0, 1, 1, 2]))
+        texts.append(" ".join(rng.sample(words[:6], 2) + [w for v in own for w in [v, *words[6 + 2 * values.index(v):][:rng.randint(0, 2)]]]))
+    different = set(texts)
+    removed = set()
+    for w in words:
+        with_word = {t for t in different if w in t.split()}
+        for v in values:
+            with_value = {t for t in different if v in t.split()}
+            both = len(with_word & with_value)
+            if both >= 2 and both >= 0.8 * len(with_word) and both >= 0.5 * len(with_value) and both / len(with_word) > len(with_value) / len(different):
+                removed.add(w)
+    assert 0 < len(removed) < len(words)
+    for r in pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        want = " ".join("[EMAIL]" if "@" in w else "" if w in removed else w for w in texts[r.doc_id].split(" "))
+        assert r.text == want
+
+
 def test_languages_on_held_out_documents(spark, sf001, nothing):
     report = languages.language_report(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, n = report.filter("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
