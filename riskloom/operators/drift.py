@@ -42,7 +42,7 @@ def input_drift(earlier: DataFrame, later: DataFrame, bins: int = 10) -> DataFra
     both = before.withColumn("period", F.lit("earlier")).unionByName(after.withColumn("period", F.lit("later")))
     in_bin = F.size(F.filter("edges", lambda e: e < F.col("value")))
     counts = (both.join(F.broadcast(edges), "feature", "left")
-              .groupBy("feature", "period", F.when(F.col("value").isNotNull(), in_bin).alias("bin"))
+              .groupBy("feature", "period", F.col("value").isNotNull().alias("known"), F.when(F.col("edges").isNotNull(), in_bin).alias("bin"))
               .agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total")))
 
     def summed(period: str, column: str, condition=F.lit(True)):
@@ -53,9 +53,9 @@ def input_drift(earlier: DataFrame, later: DataFrame, bins: int = 10) -> DataFra
 
     sums = []
     for p in ("earlier", "later"):
-        sums += [summed(p, "rows").alias(f"{p}_rows"), summed(p, "rows", F.col("bin").isNotNull()).alias(f"{p}_n"),
+        sums += [summed(p, "rows").alias(f"{p}_rows"), summed(p, "rows", F.col("known")).alias(f"{p}_n"),
                  summed(p, "total").alias(f"{p}_total"),
-                 F.array(*[summed(p, "rows", F.col("bin") == b) for b in range(bins)]).alias(f"{p}_bins")]
+                 F.array(*[summed(p, "rows", F.col("known") & (F.col("bin") == b)) for b in range(bins)]).alias(f"{p}_bins")]
     terms = F.zip_with(shares("earlier"), shares("later"), lambda p, q: (q - p) * F.log(q / p))
     index = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
     return counts.groupBy("feature").agg(*sums).select(

@@ -59,3 +59,13 @@ def test_nearest_minority_rows_equal_brute_force(spark, monkeypatch, block):
     got = {r.idx: r.near for r in nearest_rows(rows, 5).groupBy("idx").agg(F.sort_array(F.collect_list("nb_idx")).alias("near")).collect()}
     far = ((data[:, None] - data[None]) ** 2).sum(axis=2) + np.diag([np.inf] * 40)
     assert got == {i: sorted(np.argsort(far[i])[:5].tolist()) for i in range(40)}
+
+
+def test_drift_of_an_input_that_is_new(spark):
+    # Made-up periods: v1 has no values in the earlier one and all of them in the later one.
+    from riskloom.operators.drift import FEATURES, input_drift
+
+    rows = spark.range(20).select(F.col("id").alias("txn_id"), *[F.col("id").cast("double").alias(c) for c in FEATURES])
+    got = {r.feature: r for r in input_drift(rows.withColumn("v1", F.lit(None).cast("double")), rows).collect()}
+    assert tuple(got["v1"])[1:] == (100.0, 0.0, None, 9.5, None)
+    assert tuple(got["v2"])[1:] == (0.0, 0.0, 9.5, 9.5, 0.0)
