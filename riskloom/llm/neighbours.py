@@ -34,13 +34,20 @@ MIN_VISITED = 128
 BLOCK = 1024
 
 
+def _own_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the nearest centre for each vector, worked out for ``BLOCK`` vectors at a time."""
+    half = (centres ** 2).sum(axis=1) / 2
+    parts = [(vectors[a:a + BLOCK] @ centres.T - half).argmax(axis=1) for a in range(0, len(vectors), BLOCK)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
 def _pivots(rows: DataFrame, count: int) -> np.ndarray:
     """Centres fitted on a sample of at most ``4 * count`` vectors; at most 16,384 reach the driver."""
     sample = np.array(rows.orderBy(F.xxhash64("id")).limit(4 * count).toPandas()["vector"].tolist(), dtype=np.float64)
     norm = np.linalg.norm(sample, axis=1)
     centres = sample[:count].copy()
     for _ in range(3):
-        own = (sample @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+        own = _own_centre(sample, centres)
         size = np.bincount(own, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, own, sample)
@@ -143,8 +150,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
 
     @F.pandas_udf("long")
     def cell(own: pd.Series) -> pd.Series:
-        centres = shared.value[0]
-        return pd.Series((np.array(own.tolist()).reshape(len(own), -1) @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1) if len(own) else [], dtype=np.int64)
+        return pd.Series(_own_centre(np.array(own.tolist()).reshape(len(own), -1), shared.value[0]) if len(own) else [], dtype=np.int64)
 
     @F.pandas_udf("array<long>")
     def walked(own: pd.Series) -> pd.Series:

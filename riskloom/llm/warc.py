@@ -51,7 +51,9 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     number = F.lit(1) if alike.isEmpty() else F.row_number().over(Window.partitionBy("id", "digest").orderBy("url"))
     rows = rows.withColumn("number", number)
     shared = rows.filter(F.col("size") >= MIN_SHARED).groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(shared.filter("n > 1").drop("n"), "digest", "left")
+    # Stored, so that Spark knows its size and needn't move the pages for a few shared payloads.
+    shared = Staging(pages.sparkSession, "shared_payloads").write(shared.filter("n > 1").drop("n"), "shared")
+    rows = rows.join(shared, "digest", "left")
     page = F.concat_ws(" ", F.col("id").cast("string"), "digest", F.col("number").cast("string"))
     revisit = F.coalesce(F.col("holder") != F.coalesce("id", F.lit(-1)), F.lit(False))
     own, http = _record_id("response", page), F.lit("application/http")
