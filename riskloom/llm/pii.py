@@ -129,9 +129,10 @@ def revealing_terms(docs: DataFrame, staging: Staging, text_col: str = "text", m
     held = private.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("held"))
     # Texts without any value can only lower the share, so what fails among the others is out.
     close = pairs.select("term", "together", "of_value").distinct().join(held, "term").filter(F.col("together") >= F.lit(disclosure) * F.col("held"))
-    # Stored, so that Spark knows its size when it plans the join with the words of all documents.
     close = staging.write(close, "close_terms")
-    words = rows.select(*_same_text(), F.explode(_words(F.col("body"))).alias("term")).join(close.select("term").distinct(), "term", "left_semi")
+    # Stored once more by themselves, so that Spark knows how small they are when it plans the join with the words of all documents.
+    close_words = staging.write(close.select("term").distinct(), "close_words")
+    words = rows.select(*_same_text(), F.explode(_words(F.col("body"))).alias("term")).join(close_words, "term", "left_semi")
     seen = staging.write(words.distinct(), "seen_terms")
     others = seen.join(private.select("b1", "b2"), ["b1", "b2"], "left_anti").groupBy("term").agg(F.count(F.lit(1)).alias("others"))
     texts = rows.select(*_same_text()).distinct().count()
