@@ -28,8 +28,9 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 OPEN_SEQUENCES = 1 << 17
 PACKER_ROWS = 20_000
-BATCH_CHARS = 300_000
-KNOWN_PIECES = 300_000
+BATCH_CHARS = 1_000_000
+BATCH_CHARS_WITH_IDS = 300_000  # kept ids take memory too
+KNOWN_PIECES = 500_000
 
 _tokenizers: dict[str, Tokenizer] = {}
 _known: dict[str, KnownPieces] = {}  # by tokenizer file
@@ -108,7 +109,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def run(frames):
-        for frame in text_batches(frames, limit=BATCH_CHARS):
+        for frame in text_batches(frames, limit=BATCH_CHARS_WITH_IDS if keep_ids else BATCH_CHARS):
             texts = frame["text"].fillna("").tolist()
             coded = token_ids(texts, tokenizer_path)
             rows = []
