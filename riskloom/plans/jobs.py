@@ -34,7 +34,7 @@ from riskloom.sources.transactions import (
     PROCESSED_COLUMNS, REQUIRED_RAW, ingest_summary, null_census, quarantine, read_raw_csv, require_columns, valid_transactions, validation_report,
 )
 from riskloom.streaming import jobs as sj
-from riskloom.streaming import scoring
+from riskloom.streaming import alerts, scoring
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,6 +570,12 @@ def stream_latest_scores(spark, data_dir, lateness_seconds: int = 7260):
     return sj.stream_latest_scores(spark, table_path(data_dir, SCORE_EVENTS), out, ckpt, lateness_seconds)
 
 
+def stream_fraud_alerts(spark, data_dir):
+    """Alerts for transactions with a high score, raised when both have arrived."""
+    out, ckpt = _stream_dirs(spark, "alerts")
+    return alerts.stream_fraud_alerts(spark, table_path(data_dir, CARD_TXNS), table_path(data_dir, SCORE_EVENTS), out, ckpt)
+
+
 def stream_score_transactions(spark, data_dir):
     """Score captured transactions with the saved best model as they arrive."""
     out, ckpt = _stream_dirs(spark, "scoring")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import patterns
 from riskloom.sources.transactions import valid_transactions
+from riskloom.streaming import alerts
 from riskloom.streaming import jobs as sj
 from tests.helpers import raw_rows
 
@@ -116,3 +117,26 @@ def test_latest_scores_across_batches(spark, scratch):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(feed)
         got = sj.stream_latest_scores(spark, feed, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     assert sorted(tuple(r) for r in got.collect()) == [(1, "m", 0.9, 30.0, 2), (2, "m", 0.4, 20.0, 1)]
+
+
+def test_alerts_wait_for_either_feed(spark, scratch):
+    # Payments and scores made up for the test; they arrive over three runs, in both orders, with repeats and late rows.
+    schema = "txn_id long, score_time double, model_scores array<struct<model_label:string,fraud_prob:double>>"
+    feeds = [os.path.join(scratch, name) for name in ("payments", "scores")]
+    high, low = [("a", 0.9), ("b", 0.46), ("c", 0.1), ("d", None)], [("a", 0.45)]
+    start = 100_000.0
+    runs = [
+        ([(1, start), (2, start + 10), (3, start + 20)], [(1, start + 5, high), (4, start + 60, high), (2, start + 11, low)]),
+        # Payment 4 follows its score, the event of payment 1 is sent again, and the clock moves on by six hours.
+        ([(4, start), (1, start), (5, start + 21600)], [(1, start + 5, high), (3, start + 20 + 14400, high), (5, start + 21601, low)]),
+        # Payment 6 is six hours late and its score two; payment 2 is scored anew, too late; payment 1 has no second score.
+        ([(6, start)], [(6, start + 14400, high), (2, start + 10 + 14400.5, high)]),
+    ]
+    for payments, scores in runs:
+        raw_rows(spark, [{"txn_id": i, "card_id": 7, "Time": t, "Amount": 2.5, "Class": None} for i, t in payments]) \
+            .coalesce(1).write.mode("append").parquet(feeds[0])
+        spark.createDataFrame(scores, schema).coalesce(1).write.mode("append").parquet(feeds[1])
+        got = alerts.stream_fraud_alerts(spark, *feeds, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    found = sorted((r.txn_id, r.model_label, r.delay, r.card_id, r.amount) for r in got.collect())
+    expected = [(i, m, d, 7, 2.5) for i, d in [(1, 5.0), (3, 14400.0), (4, 60.0), (6, 14400.0)] for m in "ab"]
+    assert found == expected
