@@ -174,6 +174,8 @@ def _sets(texts: DataFrame, named: DataFrame, staging: Staging) -> DataFrame:
         for frame in text_batches(frames):
             yield pd.DataFrame({"doc": frame["doc"], "found": [shingles(t).tobytes() for t in frame["text"]]})
 
+    # Stored, the ids have a known size: Spark sends them to the texts where they are few, instead of shuffling all texts.
+    named = staging.write(named, "named")
     return staging.write(texts.join(named, "doc", "left_semi").mapInPandas(run, "doc long, found binary"), "sets")
 
 

@@ -185,6 +185,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     staging = Staging(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
                         F.xxhash64(F.col(text_col)).alias("version"))
+    # The version tells texts of one id apart. Where ids are unique it is constant, so that the rows of all anchors shuffle without it.
+    versions = texts.filter("doc is not null").groupBy("doc").agg(F.min("version").alias("low"), F.max("version").alias("high"))
+    if versions.filter("low < high").isEmpty():
+        texts = texts.withColumn("version", F.lit(0).cast("long"))
     places = staging.write(repeated_places(texts.filter("doc is not null"), staging), "places")
     staging.drop("seeds", "met", "kinds", "runs", "strings", "firsts", "single")
     rows = texts.join(places, ["doc", "version"], "left").select(F.col("doc").alias("id"), "text", "whole", "single")

@@ -128,6 +128,14 @@ def test_repeated_bytes_equal_a_scan(docs, rows, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_texts_of_one_id_are_cut_apart(spark):
+    # Made up for the test: id 2 has two texts, and only one of them repeats what id 1 holds.
+    shared, own = "".join(chr(33 + i) for i in range(80)), "".join(chr(120 - i) for i in range(80))
+    docs = spark.createDataFrame([(1, shared), (2, "ab" + shared), (2, own), (2, own), (3, own + "c")], "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert got == sorted([(1, shared), (2, "ab"), (2, own), (2, own), (3, "c")])
+
+
 def test_bpe_equals_tiktoken_and_decodes_back(docs, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=tiktoken.load.load_tiktoken_bpe(path), special_tokens={})
