@@ -108,15 +108,15 @@ class Laid:
         return {"text": text, "place": place, "count": count, "seed": seeds[anchor].view(np.int64), "around": around.view(np.int64)}
 
 
-def _runs(docs: DataFrame) -> DataFrame:
-    """``doc, version, run, seed, around`` for every anchor; ``run`` packs place and count."""
+def _runs(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named ones of ``doc, version, run, seed, around`` for every anchor; ``run`` packs place and count."""
     def find(frames):
         for frame in text_batches(frames, limit=BATCH_CHARS):
             r = Laid(frame["text"]).runs()
-            yield pd.DataFrame({"doc": frame["doc"].to_numpy()[r["text"]], "version": frame["version"].to_numpy()[r["text"]],
-                                "run": r["place"] * 64 + r["count"], "seed": r["seed"], "around": r["around"]})
+            found = {"run": r["place"] * 64 + r["count"], "seed": r["seed"], "around": r["around"]}
+            yield pd.DataFrame({c: found[c] if c in found else frame[c].to_numpy()[r["text"]] for c in columns})
 
-    return docs.mapInPandas(find, "doc long, version long, run long, seed long, around long")
+    return docs.mapInPandas(find, ", ".join(f"{c} long" for c in columns))
 
 
 def _unpacked_runs(runs) -> np.ndarray:
@@ -142,11 +142,11 @@ def _strings(docs: DataFrame) -> DataFrame:
 def repeated_places(texts: DataFrame, staging: Staging) -> DataFrame:
     """``doc, version, whole, single``: runs, and places of single strings, that a smaller doc holds too."""
     key = ["doc", "version"]
-    seeds = _runs(texts).groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
+    seeds = _runs(texts, "doc", "seed", "around").groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
                                              F.min("around").alias("low"), F.max("around").alias("high"))
     # Positions of one document only are done. So are those whose surroundings are all equal: they recur as a whole.
     seeds = staging.write(seeds.filter("first < last").select("seed", "first", (F.col("low") < F.col("high")).alias("mixed")), "seeds")
-    met = staging.write(_runs(texts).join(seeds, "seed").filter("mixed or first < doc").drop("seed"), "met")
+    met = staging.write(_runs(texts, "doc", "version", "run", "seed", "around").join(seeds, "seed").filter("mixed or first < doc").drop("seed"), "met")
     # Next, runs are told apart by all their bytes. Only the first document of each kind stays open; the rest recur as a whole.
     # (Stored, the small side leaves Spark free to split a passage that very many documents share over several tasks.)
     kinds = staging.write(met.filter("mixed").groupBy("around").agg(F.min("doc").alias("earliest")), "kinds")
