@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import count_if
 from riskloom.functions.grid import THRESHOLD_GRID, grid_frame
-from riskloom.operators.ordering import prefix_sums
+from riskloom.operators.ordering import prefix_sums, range_slices
 from riskloom.sources.scores import imbalance_of
 
 DEFAULT_FN_COST = 500.0
@@ -133,13 +133,14 @@ def average_precision(scored: DataFrame) -> DataFrame:
 
     ``sum over distinct scores v (descending) of (fraud at v / P) * precision(v)``
     where precision counts rows with ``s >= v``. Rows are reduced to one per
-    (label, distinct score) first; running totals then go bucket by bucket
-    over ``-s``.
+    (label, distinct score) first; running totals then go slice by slice over
+    ``-s``. Slices hold about equally many scores, since most scores of a
+    rare class lie close to 0.
     """
     per_score = scored.groupBy("label", "s").agg(
         count_if(F.col("class") == 1).alias("fr"), F.count(F.lit(1)).alias("nr"))
-    per_score = per_score.withColumn("_neg", -F.col("s"))
-    cum = prefix_sums(per_score, "_neg", ["fr", "nr"], F.floor(F.col("_neg") * 1024), ["label"], inclusive=True)
+    per_score = range_slices(per_score.withColumn("_neg", -F.col("s")), ["label", "_neg"])
+    cum = prefix_sums(per_score, "_neg", ["fr", "nr"], F.col("_slice"), ["label"], inclusive=True)
     contrib = cum.select("label", "fr", "nr", (F.col("fr") * (F.col("fr_cum") / F.col("nr_cum"))).alias("_c"))
     agg = contrib.groupBy("label").agg(
         F.sum("_c").alias("_num"), F.sum("fr").cast("bigint").alias("n_fraud"),

@@ -12,7 +12,9 @@ per partition, plus its index inside the partition.
 
 Prefix sums over small aggregated tables (one row per distinct amount, score
 or second) use :func:`prefix_sums`: totals per coarse bucket, offsets over the
-bucket table, and a running sum inside each bucket.
+bucket table, and a running sum inside each bucket. Where the values are too
+unevenly spread for a fixed bucket width, :func:`range_slices` cuts them into
+slices of about equal numbers of rows.
 """
 
 from __future__ import annotations
@@ -101,6 +103,21 @@ def prefix_sums(table: DataFrame, order_col: str, value_cols: list[str], bucket:
     )
 
 
+def range_slices(table: DataFrame, order_cols: list[str], n_slices: int | None = None) -> DataFrame:
+    """Add ``_slice``, which rises with ``order_cols`` and holds about equally many rows each.
+
+    Borders come from a sample of the values, so values that crowd in a small
+    interval spread over as many slices as their number asks for. Rows with
+    equal ``order_cols`` share a slice. The result is checkpointed, so every
+    pass over it sees the same slices.
+    """
+    spark = table.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Several slices for each task even out what hashing slices to tasks leaves uneven.
+    n = n_slices or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartitionByRange(n, *order_cols).checkpoint(eager=True).withColumn("_slice", F.spark_partition_id())
+
+
 def value_ranks(df: DataFrame, value_col: str, bucket: Column, partition_cols: list[str] | None = None) -> DataFrame:
     """Per distinct value: ``n_at`` rows with it, ``n_below`` rows strictly smaller, ``n``.
 

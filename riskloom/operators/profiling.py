@@ -151,11 +151,13 @@ def top_feature_densities(txns: DataFrame, k: int = 8, bins: int = 80) -> DataFr
 
 
 def _pair_moments(columns: list[str]):
-    """mapInPandas function: moments, batch by batch, of every column pair over rows where both are set.
+    """mapInPandas function: moments of every column pair over a task's rows where both are set.
 
-    Emits one row per pair (i > j) with n, means and central second moments,
-    and the range of either side, which shows constant columns without
-    rounding noise. A task holds one batch at a time.
+    Cell (i, j) of each matrix describes column i over the rows that also have
+    column j. Batches are merged as they come (Chan et al.'s update), so a task
+    holds one batch at a time and emits one row per pair (i > j): n, means,
+    central second moments, and the range of either side, which shows constant
+    columns without rounding noise.
     """
     k = len(columns)
 
@@ -163,58 +165,53 @@ def _pair_moments(columns: list[str]):
         import numpy as np
         import pandas as pd
 
+        n, mean, m2, cross = (np.zeros((k, k)) for _ in range(4))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64)
-            m = ~np.isnan(x)
-            rows = []
-            for i in range(k):
-                for j in range(i):
-                    both = m[:, i] & m[:, j]
-                    cnt = int(both.sum())
-                    if cnt == 0:
-                        continue
-                    a, b = x[both, i], x[both, j]
-                    ma, mb = float(a.mean()), float(b.mean())
-                    da, db = a - ma, b - mb
-                    rows.append((i, j, cnt, ma, mb, float(da @ da), float(db @ db), float(da @ db),
-                                 float(a.min()), float(a.max()), float(b.min()), float(b.max())))
-            yield pd.DataFrame(rows, columns=["i", "j", "n", "ma", "mb", "m2a", "m2b", "cab", "la", "ha", "lb", "hb"])
+            there = ~np.isnan(x)
+            m = there.astype(np.float64)
+            centre = np.where(there, x, 0.0).sum(axis=0) / np.maximum(m.sum(axis=0), 1)
+            d = np.where(there, x - centre, 0.0)
+            new_n, total = m.T @ m, d.T @ m
+            some = np.maximum(new_n, 1)
+            new_mean = np.where(new_n > 0, centre[:, None] + total / some, 0.0)
+            both = np.maximum(n + new_n, 1)
+            gap, weight = new_mean - mean, n * new_n / both
+            m2 += np.maximum((d * d).T @ m - total * total / some, 0.0) + gap * gap * weight
+            cross += d.T @ d - total * total.T / some + gap * gap.T * weight
+            mean += gap * new_n / both
+            n += new_n
+            for j in range(k):
+                rows = x[there[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(rows, axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(rows, axis=0, initial=-np.inf))
+        i, j = np.nonzero(np.tril(n, -1))
+        yield pd.DataFrame({"i": i, "j": j, "n": n[i, j].astype("int64"), "ma": mean[i, j], "mb": mean[j, i],
+                            "m2a": m2[i, j], "m2b": m2[j, i], "cab": cross[i, j],
+                            "la": low[i, j], "ha": high[i, j], "lb": low[j, i], "hb": high[j, i]})
 
     return run
 
 
-def _merge_moments():
-    """applyInPandas function combining per-partition pair moments (Chan et al.'s parallel update).
-
-    Returned as a closure so executors need nothing but pandas to run it.
-    """
-    def merge(pdf):
-        import pandas as pd
-
-        n = ma = mb = m2a = m2b = cab = 0.0
-        for r in pdf.itertuples(index=False):
-            if r.n == 0:
-                continue
-            tot = n + r.n
-            da, db = r.ma - ma, r.mb - mb
-            m2a += r.m2a + da * da * n * r.n / tot
-            m2b += r.m2b + db * db * n * r.n / tot
-            cab += r.cab + da * db * n * r.n / tot
-            ma += da * r.n / tot
-            mb += db * r.n / tot
-            n = tot
-        varied = bool(pdf.la.min() < pdf.ha.max() and pdf.lb.min() < pdf.hb.max())
-        return pd.DataFrame([(int(pdf.i.iloc[0]), int(pdf.j.iloc[0]), int(n), m2a, m2b, cab, varied)],
-                            columns=["i", "j", "n", "m2a", "m2b", "cab", "varied"])
-
-    return merge
+def _merge_moments(parts: DataFrame) -> DataFrame:
+    """Moments of each pair over all tasks: within-task moments plus those of the task means around the common mean."""
+    pair = Window.partitionBy("i", "j")
+    def off(mean):
+        return F.col(mean) - F.sum(F.col("n") * F.col(mean)).over(pair) / F.sum("n").over(pair)
+    return parts.withColumn("da", off("ma")).withColumn("db", off("mb")).groupBy("i", "j").agg(
+        F.sum(F.col("m2a") + F.col("n") * F.col("da") * F.col("da")).alias("m2a"),
+        F.sum(F.col("m2b") + F.col("n") * F.col("db") * F.col("db")).alias("m2b"),
+        F.sum(F.col("cab") + F.col("n") * F.col("da") * F.col("db")).alias("cab"),
+        ((F.min("la") < F.max("ha")) & (F.min("lb") < F.max("hb"))).alias("varied"),
+        F.sum("n").alias("n"))
 
 
 def fraud_feature_correlation(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pairwise Pearson correlation among fraud rows over pairwise-complete rows.
 
-    Each partition reduces its fraud rows to per-pair moments with NumPy;
-    the at most ``partitions x pairs`` moment rows are merged per pair. A
+    Each task reduces its fraud rows to one row of moments per pair with NumPy;
+    built-in sums merge these at most ``tasks x pairs`` rows. A
     zero variance or fewer than two pairs gives NULL instead of raising.
     """
     cols = columns or [*V_COLUMNS, "amount"]
@@ -224,8 +221,7 @@ def fraud_feature_correlation(txns: DataFrame, columns: list[str] | None = None)
         *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
     moment_schema = "i int, j int, n long, ma double, mb double, m2a double, m2b double, cab double, la double, ha double, lb double, hb double"
     parts = fraud.mapInPandas(_pair_moments(cols), moment_schema)
-    merged = parts.groupBy("i", "j").applyInPandas(
-        _merge_moments(), "i int, j int, n long, m2a double, m2b double, cab double, varied boolean")
+    merged = _merge_moments(parts)
     pairs = spark.createDataFrame([(i, j, names[i], names[j]) for i in range(len(cols)) for j in range(i)],
                                   "i int, j int, feature_a string, feature_b string")
     out = pairs.join(merged, ["i", "j"], "left")

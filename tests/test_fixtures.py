@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from riskloom.functions.grid import THRESHOLD_GRID
 from riskloom.operators import evaluation, features, patterns, training
+from riskloom.operators.ordering import range_slices
 from riskloom.sources.transactions import valid_transactions
 from tests.helpers import raw_rows, scored
 
@@ -119,3 +121,17 @@ def test_grid_matches_even_spacing():
     assert len(THRESHOLD_GRID) == 200 and THRESHOLD_GRID[0] == 0.01 and THRESHOLD_GRID[-1] == 0.99
     assert all(b > a for a, b in zip(THRESHOLD_GRID, THRESHOLD_GRID[1:]))
     assert not math.isclose(THRESHOLD_GRID[100], 0.5)
+
+
+def test_average_precision_where_scores_crowd_near_zero(spark):
+    # Made-up scores: nearly all below 1/2048, some tied, for two models of different size.
+    rng = np.random.default_rng(5)
+    fraud, s = rng.integers(0, 2, 4000), np.round(np.where(rng.random(4000) < 0.95, rng.random(4000) / 2048, rng.random(4000)), 7)
+    rows = scored(spark, fraud.tolist(), s.tolist(), "large").unionByName(scored(spark, fraud[:50].tolist(), s[:50].tolist(), "small"))
+    got = {r.label: r.pr_auc for r in evaluation.average_precision(rows).collect()}
+    for label, n in (("large", 4000), ("small", 50)):
+        y, x = fraud[:n], s[:n]
+        want = sum(y[x == v].sum() / y.sum() * y[x >= v].mean() for v in np.unique(x))
+        assert got[label] == pytest.approx(want)
+    sizes = [r["count"] for r in range_slices(rows, ["label", "s"], 16).groupBy("_slice").count().collect()]
+    assert len(sizes) > 12 and max(sizes) < 3 * np.median(sizes)

@@ -34,6 +34,22 @@ def test_constant_columns_have_no_correlation(spark):
     assert len(got) == 3 and all(r.corr is None and r.n_pairs == 11 for r in got)
 
 
+def test_correlation_with_gaps_over_many_batches(spark):
+    # Made-up fraud rows far from 0, with gaps in different rows of each column.
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(500, 3)) @ rng.normal(size=(3, 3)) + 1e5
+    x[rng.random(x.shape) < 0.2] = np.nan
+    rows = spark.createDataFrame([(1, *map(float, r)) for r in x], "class int, v1 double, v2 double, amount double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    try:
+        got = fraud_feature_correlation(rows.repartition(3), ["v1", "v2", "amount"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for r, (i, j) in zip(got, [(1, 0), (2, 0), (2, 1)]):
+        both = x[~np.isnan(x[:, i] + x[:, j])]
+        assert r.n_pairs == len(both) and r.corr == pytest.approx(np.corrcoef(both[:, i], both[:, j])[0, 1], abs=1e-9)
+
+
 def test_ten_thresholds_without_scores(spark):
     empty = spark.createDataFrame([], "label string, class int, s double")
     got = ten_point_threshold_sweep(empty).collect()
