@@ -3,17 +3,17 @@
 A document is the set of its five-word shingles. Texts with equal sets form a
 class, which one document stands for. The signatures of these documents are
 sorted in several orders, each led by other MinHash values. In an order, the
-documents sharing the first ``MIN_DEPTH`` values form a region. A document is
-compared with its next neighbours in the order, which share the longest
-prefixes: in a sparse region that is everything, in a dense one only the
-deepest matches. In addition each region has a centre, the document that
-shares most regions with others (in a second pass, the one with most links), and
-all its documents are compared with it; copies of one original, which may be
-less alike among themselves, so find it.
+documents sharing the first ``MIN_DEPTH`` values form a region. In a small region every
+two documents are compared. In a large one a document is first compared with
+its next neighbour in the order, which shares the longest prefix. What these
+links leave in different groups is then compared with further neighbours and
+with the region's centres: the documents that share most regions with others,
+and those with most links. Copies of one original, which may be less alike
+among themselves, so find it.
 Candidates whose signatures agree are confirmed on the full shingle sets.
-Where a region larger than the neighbour window still holds documents of
-several groups, all its documents are compared with each other on their full
-sets, in blocks. So no pair that shares a region depends on its place in an order.
+Where a large region still holds documents of several groups, all its documents
+are compared with each other on their full sets, in blocks. So no pair that
+shares a region depends on its place in an order.
 """
 
 from __future__ import annotations
@@ -109,24 +109,41 @@ def _orders(reps: DataFrame) -> DataFrame:
     return reps.select("doc", "signature").mapInPandas(run, "tree int, region long, deeper long, doc long")
 
 
-def _next_in_order(orders: DataFrame) -> DataFrame:
-    """Pairs of documents that stand close in an order and share its region."""
+def _next_in_order(orders: DataFrame, nearest: int, farthest: int) -> DataFrame:
+    """Pairs of documents of different groups that stand ``nearest`` to ``farthest`` places apart in an order and share its region."""
+    columns = ["tree", "region", "doc", "component"]
+
     def run(frames):
-        last = pd.DataFrame({c: pd.Series(dtype=np.int64) for c in ("tree", "region", "doc")})
+        last = pd.DataFrame({c: pd.Series(dtype=np.int64) for c in columns})
         for frame in frames:
-            both = pd.concat([last, frame[["tree", "region", "doc"]]], ignore_index=True)
-            tree, region, doc = (both[c].to_numpy() for c in ("tree", "region", "doc"))
-            for k in range(1, NEIGHBOURS + 1):
+            both = pd.concat([last, frame[columns]], ignore_index=True)
+            tree, region, doc, group = (both[c].to_numpy() for c in columns)
+            for k in range(nearest, farthest + 1):
                 fresh = np.arange(max(k, len(last)), len(both))
-                same = fresh[(tree[fresh] == tree[fresh - k]) & (region[fresh] == region[fresh - k])]
+                same = fresh[(tree[fresh] == tree[fresh - k]) & (region[fresh] == region[fresh - k]) & (group[fresh] != group[fresh - k])]
                 yield pd.DataFrame({"a": doc[same - k], "b": doc[same]})
-            last = both.tail(NEIGHBOURS)
+            last = both.tail(farthest)
 
     # By range, so that one very large region is spread over tasks.
     dealt = orders.repartitionByRange("tree", "region", "deeper", "doc").sortWithinPartitions("tree", "region", "deeper", "doc")
     return dealt.mapInPandas(run, "a long, b long")
 
 
+def _in_small_regions(shared: DataFrame) -> DataFrame:
+    """All pairs of documents that share a region of at most ``NEIGHBOURS + 1``."""
+    small = shared.filter(F.col("size") <= NEIGHBOURS + 1).groupBy("tree", "region").agg(F.collect_list("doc").alias("docs"))
+    first = small.select("docs", F.posexplode("docs").alias("i", "a"))
+    return first.select("a", F.explode(F.slice("docs", F.col("i") + 2, F.lit(NEIGHBOURS))).alias("b"))
+
+
+def _in_large_regions(shared: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The documents of all other regions, each with the group that it is in so far: its own id, if in none."""
+    large = shared.filter(F.col("size") > NEIGHBOURS + 1)
+    if groups is None:
+        return large.withColumn("component", F.col("doc"))
+    return large.join(groups.toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
 def _regions(reps: DataFrame, staging: Staging) -> DataFrame:
     """The orders without documents that are alone in their region."""
     orders = _orders(reps)
@@ -134,16 +151,16 @@ def _regions(reps: DataFrame, staging: Staging) -> DataFrame:
     return staging.write(orders.join(sizes, ["tree", "region"]), "orders")
 
 
-def _with_centres(shared: DataFrame, weight: DataFrame, ballots: int = 1) -> DataFrame:
-    """Pairs of each document with the centres of its region, for regions that neighbours don't cover.
+def _with_centres(large: DataFrame, weight: DataFrame, ballots: int = 1) -> DataFrame:
+    """Pairs of each document with the centres of its region that are in other groups.
 
     A centre has the largest ``weight`` of those on its ballot; documents are
     dealt to ``ballots`` in another way in each order.
     """
-    heavy = shared.filter(F.col("size") > NEIGHBOURS + 1)
-    dealt = heavy.join(weight, "doc").withColumn("ballot", F.pmod(F.xxhash64("doc", "tree"), F.lit(ballots)))
-    centres = dealt.groupBy("tree", "region", "ballot").agg(F.max_by("doc", F.col("weight")).alias("centre"))
-    return heavy.join(centres, ["tree", "region"]).select(F.col("centre").alias("a"), F.col("doc").alias("b"))
+    dealt = large.join(weight, "doc").withColumn("ballot", F.pmod(F.xxhash64("doc", "tree"), F.lit(ballots)))
+    centres = dealt.groupBy("tree", "region", "ballot").agg(F.max_by(F.struct("doc", "component"), F.col("weight")).alias("centre"))
+    return large.join(centres, ["tree", "region"]).filter(F.col("centre.component") != F.col("component")) \
+        .select(F.col("centre.doc").alias("a"), F.col("doc").alias("b"))
 
 
 def _distinct(pairs: DataFrame) -> DataFrame:
@@ -224,8 +241,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def _between_groups(shared: DataFrame, linked: DataFrame, reps: DataFrame, texts: DataFrame, similarity: int, staging: Staging) -> DataFrame:
     """Pairs of groups that hold similar documents, from all pairs in regions that neighbours don't cover."""
-    heavy = shared.filter(F.col("size") > NEIGHBOURS + 1).select("tree", "region", "doc").join(reps.select("doc", "n_shingles"), "doc")
-    heavy = heavy.join(linked.toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    heavy = _in_large_regions(shared, linked).select("tree", "region", "doc", "component").join(reps.select("doc", "n_shingles"), "doc")
     regions = heavy.groupBy("tree", "region").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("total"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.bit_xor(F.xxhash64("doc")).alias("h1"), F.bit_xor(F.xxhash64(F.lit(7), "doc")).alias("h2")).filter("low < high")
@@ -272,13 +288,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = drawn.filter("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc").alias("doc"))
     reps = staging.write(drawn.join(classes.select("doc"), "doc", "left_semi").filter("n_shingles > 0"), "representatives")
     shared = _regions(reps, staging)
-    weight = shared.groupBy("doc").agg(F.sum("size").alias("weight"))
-    near = _distinct(_next_in_order(shared.drop("size")).union(_with_centres(shared, weight)))
+    near = _distinct(_in_small_regions(shared).union(_next_in_order(_in_large_regions(shared), 1, 1)))
     pairs = staging.write(_alike(near, reps, similarity), "pairs")
     links = staging.write(_confirmed(pairs, texts, similarity, staging), "links")
-    # The links show which documents are truly central; those are compared with their regions as well.
+    # Documents that are linked already, over any number of links, need no further comparison.
+    large = staging.write(_in_large_regions(shared, components(links, staging)), "large_regions")
+    size = shared.groupBy("doc").agg(F.sum("size").alias("weight"))
     degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("weight"))
-    more = _alike(_distinct(_with_centres(shared, degree, BALLOTS)).join(pairs, ["a", "b"], "left_anti"), reps, similarity)
+    apart = _next_in_order(large, 2, NEIGHBOURS).union(_with_centres(large, size)).union(_with_centres(large, degree, BALLOTS))
+    more = _alike(_distinct(apart).join(pairs, ["a", "b"], "left_anti"), reps, similarity)
     more = staging.write(_confirmed(staging.write(more, "more_pairs"), texts, similarity, staging), "more_links")
     linked = staging.write(components(links.union(more), staging), "groups")
     merged = components(staging.write(_between_groups(shared, linked, reps, texts, similarity, staging), "group_links"), staging)
