@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from riskloom.operators.features import build_features
 from riskloom.plans import jobs
+from riskloom.sources.tables import read_table
+from riskloom.sources.transactions import V_COLUMNS, valid_transactions
 
 
 def plan(df) -> str:
@@ -26,3 +31,11 @@ def test_filters_pushed_and_columns_pruned(spark, sf0001):
     p = plan(jobs.fraud_overview(spark, sf0001))
     assert "GreaterThanOrEqual(Time,0.0)" in p and "In(Class, [0,1])" in p
     assert "ReadSchema: struct<txn_id:bigint,Time:double,Amount:double,Class:int>" in p
+
+
+def test_features_store_narrow_rows_and_shuffle_wide_ones_once(spark, sf0001):
+    features = build_features(valid_transactions(read_table(spark, sf0001, "card_txns")))
+    stored = [file for file in features.inputFiles() if "features_input" in file]
+    assert spark.read.parquet(*stored).columns == ["txn_id", "time_seconds", "amount"]
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan(features))
+    assert sum(int(columns) >= len(V_COLUMNS) for columns in shuffled) == 1
