@@ -8,6 +8,9 @@ together by that identifier, wherever in the archives they stand.
 
 from __future__ import annotations
 
+import gzip
+import io
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from riskloom.llm.frames import Staging
 from riskloom.sources.tables import read_table
 
 END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 MIN_SHARED = 1000  # bytes; smaller payloads are always stored
 RECORDS_PER_FILE = 6000
 BATCH_BYTES = 16_000_000
@@ -36,7 +40,7 @@ def _record(kind: Column, fields: dict[str, Column], block: Column) -> Column:
 
 
 def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write three records for every page to archives below ``path``.
+    """Write three records for every page to archives below ``path``, compressed by gzip.
 
     Of pages with one payload of at least ``MIN_SHARED`` bytes, that of
     largest id is stored and the others are revisits of it. A null page is an
@@ -73,19 +77,19 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 F.concat_ws("", F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")),
                             F.when(revisit, F.concat(F.lit("same-as-page: "), F.col("holder").cast("string"), F.lit("\r\n"))))))
     # Every record ends with two line breaks, which the text writer puts there.
-    rows.select(F.explode(records).alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(F.explode(records).alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def parse_records(data: bytes):
-    """Header fields (names in lower case) and block of each record in an archive."""
-    at = 0
-    while at < len(data):
-        stop = data.index(b"\r\n\r\n", at)
-        lines = data[at:stop].decode("utf-8").split("\r\n")
-        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-        end = stop + 4 + int(fields["content-length"])
-        yield fields, data[stop + 4:end]
-        at = end + 4
+    """Header fields (names in lower case) and block of each record in an archive, compressed by gzip or not."""
+    archive = gzip.GzipFile(fileobj=io.BytesIO(data)) if data.startswith(GZIP) else io.BytesIO(data)
+    while archive.readline():  # the version line
+        fields = {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8").partition(":")
+            fields[name.lower()] = value.strip()
+        yield fields, archive.read(int(fields["content-length"]))
+        archive.read(len(END))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

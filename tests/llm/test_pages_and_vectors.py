@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import pathlib
 
 import numpy as np
 import pytest
@@ -32,6 +34,15 @@ def test_pages_of_one_id_are_captures_of_their_own(spark, scratch):
     assert next(r for r in got if r.answer.type == "revisit").answer.refers_to in {r.capture_id for r in got if bytes(r.answer.payload).decode() == big}
 
 
+def test_archives_are_compressed_and_plain_ones_read_too(spark, scratch):
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat(' page', 2000)) AS html")
+    warc.write_captures(pages.coalesce(1), f"{scratch}/w")
+    files = [f.read_bytes() for f in pathlib.Path(scratch, "w").glob("part-*")]
+    assert 0 < sum(map(len, files)) < 40 * 10_000 / 4
+    plain = [record for f in files for record in warc.parse_records(gzip.decompress(f))]
+    assert len(plain) == 120 and plain == [record for f in files for record in warc.parse_records(f)]
+
+
 def made_up_vectors() -> list[tuple]:
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 24))
