@@ -147,6 +147,7 @@ def repeated_places(texts: DataFrame, staging: Staging) -> DataFrame:
     # Positions of one document only are done. So are those whose surroundings are all equal: they recur as a whole.
     seeds = staging.write(seeds.filter("first < last").select("seed", "first", (F.col("low") < F.col("high")).alias("mixed")), "seeds")
     met = staging.write(_runs(texts, "doc", "version", "run", "seed", "around").join(seeds, "seed").filter("mixed or first < doc").drop("seed"), "met")
+    staging.drop("seeds")
     # Next, runs are told apart by all their bytes. Only the first document of each kind stays open; the rest recur as a whole.
     # (Stored, the small side leaves Spark free to split a passage that very many documents share over several tasks.)
     kinds = staging.write(met.filter("mixed").groupBy("around").agg(F.min("doc").alias("earliest")), "kinds")
@@ -154,10 +155,13 @@ def repeated_places(texts: DataFrame, staging: Staging) -> DataFrame:
     lists = met.groupBy(key).agg(F.collect_list(F.when(~F.col("open"), F.col("run"))).alias("whole"),
                                  F.collect_list(F.when(F.col("open"), F.col("run"))).alias("open"))
     lists = staging.write(lists, "runs")
+    staging.drop("met", "kinds")
     strings = staging.write(_strings(texts.join(lists.filter(F.size("open") > 0).drop("whole"), key)), "strings")
     firsts = staging.write(strings.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last"), "firsts")
     single = strings.join(firsts, "name").filter("first < doc").groupBy(key).agg(F.collect_list("place").alias("single"))
-    return lists.drop("open").join(staging.write(single, "single"), key, "left")
+    single = staging.write(single, "single")
+    staging.drop("strings", "firsts")
+    return lists.drop("open").join(single, key, "left")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +194,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if versions.filter("low < high").isEmpty():
         texts = texts.withColumn("version", F.lit(0).cast("long"))
     places = staging.write(repeated_places(texts.filter("doc is not null"), staging), "places")
-    staging.drop("seeds", "met", "kinds", "runs", "strings", "firsts", "single")
+    staging.drop("runs", "single")
     rows = texts.join(places, ["doc", "version"], "left").select(F.col("doc").alias("id"), "text", "whole", "single")
     return rows.mapInPandas(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
 
