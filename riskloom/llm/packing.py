@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -45,7 +46,11 @@ def tokenizer(path: str) -> Tokenizer:
 
 
 class KnownPieces:
-    """Token ids of the pieces met so far, end to end in one array."""
+    """Token ids of the pieces met so far, end to end in one array.
+
+    Pieces are known by their keys, sorted in another array: a dictionary of
+    as many strings takes ten times the memory.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = tokenizer(path)
@@ -53,17 +58,24 @@ class KnownPieces:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
             self.token_bytes[number] = len(token)  # byte-level vocabularies write each byte as one character
-        self.numbers: dict[str, int] = {}
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def learn(self, words: list[str]) -> None:
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1 if it is new."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], -1)
+
+    def learn(self, words: list[str], keys: np.ndarray) -> None:
         """Tokenise new pieces.
 
         Pieces of one blank and what follows it stay separate when they are
         joined, so they go through the tokenizer as one text, and the tokens'
         lengths tell them apart again.
         """
-        separate = [w[0] == " " and not w[-1].isspace() for w in words]
+        separate = np.array([w[0] == " " and not w[-1].isspace() for w in words], dtype=bool)
         joined, alone = list(compress(words, separate)), [w for w, s in zip(words, separate, strict=True) if not s]
         parts, sizes = [self.ids], [self.sizes]
         if joined:
@@ -76,7 +88,10 @@ class KnownPieces:
             coded = [c.ids for c in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
             parts.append(np.array([i for c in coded for i in c], dtype=np.uint32))
             sizes.append(np.array([len(c) for c in coded], dtype=np.int64))
-        self.numbers.update(zip(joined + alone, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        keys = np.concatenate([keys[separate], keys[~separate]])
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.numbers = np.insert(self.keys, at, keys[order]), np.insert(self.numbers, at, len(self.numbers) + order)
         self.ids, self.sizes = np.concatenate(parts), np.concatenate(sizes)
 
 
@@ -88,8 +103,9 @@ def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     if path not in _known:
         _known[path] = KnownPieces(path)
     known = _known[path]
-    known.learn([w for w in split.words if w not in known.numbers])
-    order = np.fromiter(map(known.numbers.__getitem__, split.words), np.int64, len(split.words))[split.order]
+    new = known.find(split.keys) < 0
+    known.learn(list(compress(split.words, new)), split.keys[new])
+    order = known.find(split.keys)[split.order]
     sizes = known.sizes[order]
     ids = known.ids[ragged((np.cumsum(known.sizes) - known.sizes)[order], sizes)]
     ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(split.per_text)]
@@ -171,20 +187,20 @@ def pack_pieces(pieces: DataFrame, packers: int, size: int = SEQUENCE_TOKENS, mo
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
 
-    def run(frames):
+    def run(batches):
         packer = None
-        for frame in frames:
-            if packer is None and len(frame):
-                packer = BestFit(size, most_open, int(frame["__packer"].iloc[0]) << 33)
-            placed = [packer.place(n) for n in frame["length"].tolist()]
-            frame = frame.drop(columns="__packer")
-            frame["sequence_id"], frame["offset"] = [p[0] for p in placed], [p[1] for p in placed]
-            yield frame
+        for batch in batches:  # Arrow's own, so that token ids pass through as they are
+            if packer is None and batch.num_rows:
+                packer = BestFit(size, most_open, batch.column("__packer")[0].as_py() << 33)
+            placed = [packer.place(n) for n in batch.column("length").to_pylist()]
+            columns = {n: batch.column(n) for n in batch.schema.names if n != "__packer"}
+            yield pa.RecordBatch.from_pydict({**columns, "sequence_id": pa.array([p[0] for p in placed], pa.int64()),
+                                              "offset": pa.array([p[1] for p in placed], pa.int64())})
 
     # Dealt by hash: a range would be sampled first, and the pieces tokenised twice.
     dealt = pieces.repartition(packers, "doc_id", "piece", "length")
     dealt = dealt.withColumn("__packer", F.spark_partition_id())
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInPandas(run, schema)
+    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, keep_ids: bool = True) -> DataFrame:

@@ -39,9 +39,13 @@ def char_classes(points: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Pieces:
-    """``words`` are the different pieces; ``order`` has the piece numbers of all texts in turn."""
+    """``words`` are the different pieces, and ``keys`` their hashes; ``order`` has the piece numbers of all texts in turn.
+
+    A piece has the same key in every batch.
+    """
 
     words: list[str]
+    keys: np.ndarray
     order: np.ndarray
     per_text: np.ndarray
 
@@ -53,7 +57,7 @@ def split_pieces(texts: list[str]) -> Pieces:
     joined[np.cumsum([len(t) + 1 for t in texts], dtype=np.int64) - 1] = 0x110000
     n = len(joined)
     if n == 0:
-        return Pieces([], np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return Pieces([], np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     kind = char_classes(joined)
     start = np.ones(n, dtype=bool)
     start[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == BREAK)
@@ -68,9 +72,9 @@ def split_pieces(texts: list[str]) -> Pieces:
     real = kind[begins] != BREAK
     text_no = np.cumsum(kind == BREAK)[begins]
     begins, ends, text_no = begins[real], ends[real], text_no[real]
-    order, first = _numbered(joined, begins, ends)
+    order, first, keys = _numbered(joined, begins, ends)
     words = [whole[a:b] for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
-    return Pieces(words, order, np.bincount(text_no, minlength=len(texts)))
+    return Pieces(words, keys, order, np.bincount(text_no, minlength=len(texts)))
 
 
 def _contractions(joined: np.ndarray, kind: np.ndarray, start: np.ndarray) -> None:
@@ -88,14 +92,14 @@ def _contractions(joined: np.ndarray, kind: np.ndarray, start: np.ndarray) -> No
         start[after[kind[after] == LETTER]] = True
 
 
-def _numbered(joined: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number equal slices alike: the number of each slice, and the first slice with each number.
+def _numbered(joined: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number equal slices alike: the number of each slice, and the first slice and the key of each number.
 
     Slices are told apart by length and two polynomial hashes of mixed code
     points, taken from running sums.
     """
     if not len(begins):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     with np.errstate(over="ignore"):
         mixed = (joined.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
@@ -110,7 +114,7 @@ def _numbered(joined: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple
     order, different = pd.factorize(key)
     first = np.zeros(len(different), np.int64)
     first[order[::-1]] = np.arange(len(order))[::-1]
-    return order, first
+    return order, first, different
 
 
 _power_tables: dict[int, np.ndarray] = {}

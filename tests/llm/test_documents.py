@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -174,6 +176,21 @@ def test_packing_is_gapless_whole_and_tight(docs, rows, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_known_pieces_take_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = [" ".join(f"{a}{b}{c}{d}" for a in "abcdefgh" for b in "ijklmnop" for c in "qrstuvwx" for d in ascii_lowercase)]
+    first = packing.token_ids(texts, path)  # fills the tables that all texts share
+    del packing._known[path]
+    tracemalloc.start()
+    again = packing.token_ids(texts, path)
+    kept = tracemalloc.take_snapshot().filter_traces([tracemalloc.Filter(True, "*")])
+    tracemalloc.stop()
+    assert again[0].tolist() == first[0].tolist() == packing.tokenizer(path).encode(texts[0], add_special_tokens=False).ids
+    known = packing._known[path]
+    assert len(known.numbers) == 8 ** 3 * 26
+    assert sum(s.size for s in kept.statistics("filename")) < 100 * len(known.numbers) + again[0].nbytes + known.token_bytes.nbytes
+
+
 def test_few_open_sequences_still_hold_everything():
     packer, used = packing.BestFit(10, 2, 0), {}
     for n in [6, 6, 6, 4, 3, 1, 10, 9, 1]:
