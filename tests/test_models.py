@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation, training
+from riskloom.plans import modeling
 from riskloom.plans.modeling import fit_run, load_bundle, prepare_inputs, save_bundle, score_test_split
 
 
@@ -34,3 +38,21 @@ def test_scaling_uses_population_deviation(spark, sf001):
     stats = {r["feature"]: r for r in training.scaler_statistics(inputs).collect()}
     pdf = inputs.filter("split = 'train'").select("amount_log").toPandas()
     assert abs(stats["amount_log"]["std"] - pdf.amount_log.std(ddof=0)) < 1e-9
+
+
+def test_runs_are_trained_side_by_side(spark, sf001, scratch, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def fit(inputs, label, imbalance, stats):
+        both.wait()  # only passes while the other run is trained too
+        if imbalance == "broken":
+            raise ValueError("this run fails")
+        return fit_run(inputs, label, imbalance, stats)
+
+    monkeypatch.setattr(modeling, "fit_run", fit)
+    log = modeling.run_experiments(spark, sf001, f"{scratch}/both", [("LR_no_handling", "none"), ("LR_class_weight", "class_weight")]).collect()
+    assert [(r.label, r.imbalance) for r in log] == [("LR_no_handling", "none"), ("LR_class_weight", "class_weight")]
+    best = max(log, key=lambda r: r.pr_auc)
+    assert load_bundle(spark, f"{scratch}/both/best_model")[1]["best_model"] == best.label
+    with pytest.raises(ValueError, match="this run fails"):
+        modeling.run_experiments(spark, sf001, f"{scratch}/one", [("LR_no_handling", "none"), ("LR_class_weight", "broken")])
