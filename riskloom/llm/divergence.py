@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ MIN_DOCS = 30
 TOP_TERMS = 50
 FIRST_PREFIX = 4  # bytes; each further level looks at four times as many
 END = b" "  # stands behind each whole term, and in none
-HELD = 300_000  # counts that a task holds before it passes them on
+HELD = 600_000  # counts that a task holds before it passes them on
 SMOOTHING = 5
 PARTS = 1_000_000_000
 # Letters stay, A-Z in lower case, and so does every byte of a character beyond ASCII; the rest separates terms.
@@ -41,18 +42,26 @@ def terms_of(text: str) -> list[bytes]:
 def _counted(frames, keys_of, columns: list[str]) -> Iterator[pd.DataFrame]:
     """Add up, over many texts, the keys that ``keys_of`` finds in each, by language and source."""
     held: dict[tuple, Counter] = {}
+    size = 0
 
     def passed_on() -> pd.DataFrame:
-        rows = [(*group, key, n) for group, counts in held.items() for key, n in counts.items()]
-        held.clear()
-        return pd.DataFrame(rows, columns=columns)
+        # Filled column by column: a tuple for each count would take longer than counting.
+        groups = np.repeat(np.array(list(held), dtype=object).reshape(len(held), len(columns) - 2), [len(c) for c in held.values()], axis=0)
+        return pd.DataFrame({**{c: groups[:, i] for i, c in enumerate(columns[:-2])},
+                             columns[-2]: np.fromiter(chain.from_iterable(held.values()), object, size),
+                             columns[-1]: np.fromiter(chain.from_iterable(c.values() for c in held.values()), np.int64, size)})
 
     for frame in frames:
         groups = zip(*[frame[c] for c in columns[:-2]], strict=True)
         for group, text in zip(groups, frame["text"], strict=True):
-            held.setdefault(group, Counter()).update(keys_of(text))
-            if sum(map(len, held.values())) > HELD:
+            counts = held.setdefault(group, Counter())
+            size -= len(counts)
+            counts.update(keys_of(text))
+            size += len(counts)
+            if size > HELD:
                 yield passed_on()
+                held.clear()
+                size = 0
     yield passed_on()
 
 
@@ -74,7 +83,7 @@ def frequent_terms(docs: DataFrame, staging: Staging, min_docs: int = MIN_DOCS)
         counts = prefix_counts(docs, length, done)
         if alive is not None:
             counts = counts.withColumn("known", F.substring("prefix", 1, done)).join(
-                alive.select("lang", F.col("prefix").alias("known")), ["lang", "known"], "left_semi")
+                alive.select("lang", F.col("prefix").alias("known")).hint("shuffle_hash"), ["lang", "known"], "left_semi")
         level = counts.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_docs).select("lang", "prefix")
         level = staging.write(level, f"prefixes_{length}")
         whole = F.endswith("prefix", F.lit(END))
@@ -126,7 +135,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     def count(frames):
         yield from _counted(frames, terms_of, ["lang", "source", "term", "n"])
 
-    used = docs.mapInPandas(count, "lang string, source string, term binary, n long").join(kept, ["lang", "term"], "left_semi")
+    used = docs.mapInPandas(count, "lang string, source string, term binary, n long")
+    used = used.join(kept.hint("shuffle_hash"), ["lang", "term"], "left_semi")  # sorting the many counts would cost more than the rest
     used = staging.write(used.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "uses")
     terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     groups = docs.select("lang", "source").distinct().join(used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from riskloom.llm import divergence, periodic, url_rules
+from riskloom.llm.frames import Staging
 from riskloom.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 
@@ -141,3 +142,23 @@ def test_counts_passed_on_in_small_parts_add_up(monkeypatch):
     frames = [pd.DataFrame({"lang": "x", "text": texts})]
     got = pd.concat(divergence._counted(frames, divergence.terms_of, ["lang", "term", "n"])).groupby("term")["n"].sum().to_dict()
     assert got == {b"a": 3, b"b": 2, b"c": 3, b"d": 1, b"e": 1}
+
+
+def test_counts_are_not_sorted_to_find_the_frequent_terms(spark, monkeypatch, capsys):
+    docs, plans = spark.createDataFrame([("river mountain", "en", s) for s in "ab" * 3], "text string, lang string, source string"), {}
+    write = Staging.write
+
+    def explained(self, rows, name):
+        capsys.readouterr()
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return write(self, rows, name)
+
+    monkeypatch.setattr(Staging, "write", explained)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many terms to send to every executor
+    try:
+        assert divergence.source_divergence(docs, min_docs=2).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for step in ("uses", "prefixes_16"):
+        assert "Join" in plans[step] and "SortMergeJoin" not in plans[step]
